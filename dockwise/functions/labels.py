@@ -96,15 +96,16 @@ def snapshot_id(path: Column | str, label: Column | str | None = None) -> Column
     return F.coalesce(path_snapshot_id(path), label_snapshot_id(label))
 
 
-def partition_fields(label: Column | str) -> list[Column]:
+def partition_values(label: Column | str) -> dict[str, Column]:
     """Zero-padded year, month, day and hour text of the label as written."""
     local = label_local(label)
-    return [
-        F.date_format(local, "yyyy").alias("year"),
-        F.date_format(local, "MM").alias("month"),
-        F.date_format(local, "dd").alias("day"),
-        F.date_format(local, "HH").alias("hour"),
-    ]
+    return {"year": F.date_format(local, "yyyy"), "month": F.date_format(local, "MM"),
+            "day": F.date_format(local, "dd"), "hour": F.date_format(local, "HH")}
+
+
+def partition_fields(label: Column | str) -> list[Column]:
+    """`partition_values` as named columns."""
+    return [value.alias(name) for name, value in partition_values(label).items()]
 
 
 def canonical_label(label: Column | str) -> Column:

@@ -62,3 +62,26 @@ def load_docs(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 def load_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetch log: one row per logged feed response."""
     return spark.read.schema(RESPONSES).parquet(table_path(tables_dir, "feed_responses"))
+
+
+def write_raw(accepted: DataFrame, root: str) -> None:
+    """Store accepted documents as one JSON line per file under
+    `root/FEED/year=YYYY/month=MM/day=DD/hour=HH/snapshot=ID/`.
+
+    Expects the columns of `dockwise.operators.ingest.validate_responses`.
+    When several rows share a raw key, the one fetched last is kept.  Each
+    write replaces only the snapshot folders it touches (dynamic partition
+    overwrite), so storing a run again replaces its document and leaves
+    every other run in place.
+    """
+    latest = (accepted.where(F.col("error").isNull())
+              .groupBy("feed", "raw_key", "year", "month", "day", "hour", "snapshot")
+              .agg(F.max_by("document", F.struct("fetched_at", "document")).alias("value")))
+    for feed in DOC_SCHEMAS:
+        (latest.where(F.col("feed") == feed)
+         .select("year", "month", "day", "hour", "snapshot", "value")
+         .repartition("year", "month", "day", "hour", "snapshot")
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "month", "day", "hour", "snapshot")
+         .text(f"{root.rstrip('/')}/{feed}"))
