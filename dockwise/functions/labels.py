@@ -61,13 +61,21 @@ def label_offset(label: Column | str) -> Column:
 
 
 def label_instant(label: Column | str) -> Column:
-    """The instant a label names: its offset applied, no offset meaning UTC."""
+    """The instant a label names: its offset applied, no offset meaning UTC.
+
+    Most labels parse directly (the session is UTC, so an offset-less label
+    is read as UTC); only shapes the parser rejects, such as an offset
+    after minutes without seconds, take the slower rewrite.
+    """
+    label = _c(label)
     local = label_local(label)
-    text = F.concat(
+    rewritten = F.concat(
         F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
         F.coalesce(label_offset(label), F.lit("+00:00")),
     )
-    return F.when(local.isNotNull(), F.try_to_timestamp(text))
+    direct = F.try_to_timestamp(label)
+    return F.when(label.rlike(LABEL_PATTERN),
+                  F.coalesce(direct, F.when(local.isNotNull(), F.try_to_timestamp(rewritten))))
 
 
 def hour_bucket(label: Column | str) -> Column:

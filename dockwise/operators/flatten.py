@@ -21,28 +21,33 @@ def tag_snapshots(docs: DataFrame, has_label: bool = True) -> DataFrame:
     return docs.withColumn("snapshot_id", snapshot_id(F.col("file_path"), label))
 
 
-def flatten_status(status_docs: DataFrame, with_position: bool = False) -> DataFrame:
+def flatten_status(status_docs: DataFrame, with_position: bool = False,
+                   keep: list[str] | None = None) -> DataFrame:
     """One row per station entry of every status file.
 
     Columns: file_path, snapshot_id, collected_at, hour_match, station_id,
     num_bikes_available (from numBikesAvailable), num_docks_available (from
     numDocksAvailable), is_installed, is_renting, is_returning,
     last_reported, plus file_modification_time and the entry's position
-    when `with_position` is set.
+    when `with_position` is set, and any per-file columns named in `keep`.
     """
+    keep = list(keep or [])
+    # Everything derived from the file (id, label, hour) is computed once per
+    # file, before the explode multiplies rows by the number of stations.
     docs = tag_snapshots(status_docs).select(
         "file_path", "file_modification_time", "snapshot_id",
         F.col("metadata.collected_at").alias("collected_at"),
+        hour_bucket(F.col("metadata.collected_at")).alias("hour_match"),
         F.col("data.data.stations").alias("stations"),
+        *keep,
     )
     if with_position:
         entries = docs.select("*", F.posexplode("stations").alias("position", "s"))
     else:
         entries = docs.select("*", F.explode("stations").alias("s"))
-    extra = ["file_modification_time", "position"] if with_position else []
+    extra = (["file_modification_time", "position"] if with_position else []) + keep
     return entries.select(
-        "file_path", "snapshot_id", "collected_at",
-        hour_bucket(F.col("collected_at")).alias("hour_match"),
+        "file_path", "snapshot_id", "collected_at", "hour_match",
         F.col("s.station_id").alias("station_id"),
         F.col("s.numBikesAvailable").alias("num_bikes_available"),
         F.col("s.numDocksAvailable").alias("num_docks_available"),

@@ -39,11 +39,12 @@ def listing_candidates(info_docs: DataFrame) -> DataFrame:
     The pick is kept as an ordering struct so that several batches of files
     can be merged by taking the minimum again.
     """
-    flat = flatten_info(info_docs)
-    readable = label_instant(F.col("collected_at")).isNotNull()
+    readable = tag_snapshots(info_docs).where(
+        label_instant(F.col("metadata.collected_at")).isNotNull() & F.col("snapshot_id").isNotNull())
+    flat = flatten_info(readable.drop("snapshot_id"))
     key = F.struct(*[F.struct(F.col(a).isNull().alias("missing"), F.col(a).alias("value"))
                      .alias(a) for a in ATTRIBUTES])
-    return (flat.where(F.col("snapshot_id").isNotNull() & F.col("station_id").isNotNull() & readable)
+    return (flat.where(F.col("station_id").isNotNull())
             .groupBy("station_id", "snapshot_id").agg(F.min(key).alias("pick")))
 
 
@@ -129,9 +130,11 @@ STATE_VALUES = ["snapshot_id", "collected_at", "num_bikes_available", "num_docks
 
 def state_candidates(status_docs: DataFrame) -> DataFrame:
     """Status entries with their ordering key, for the latest-state pick."""
-    flat = flatten_status(status_docs, with_position=True)
-    return (flat.withColumn("instant", label_instant(F.col("collected_at")))
-            .where(F.col("station_id").isNotNull() & F.col("instant").isNotNull())
+    # The label is parsed once per file, before the entries are exploded.
+    timed = status_docs.withColumn("_instant", label_instant(F.col("metadata.collected_at")))
+    flat = flatten_status(timed.where(F.col("_instant").isNotNull()), with_position=True, keep=["_instant"])
+    return (flat.withColumnRenamed("_instant", "instant")
+            .where(F.col("station_id").isNotNull())
             .select("station_id", F.struct(*STATE_ORDER).alias("order"),
                     F.struct(*STATE_VALUES).alias("entry")))
 

@@ -128,9 +128,11 @@ def stale_station_reports(status: DataFrame, stale_after_seconds: int = 3600) ->
     """Per status file: entries, entries whose last report is older than
     `stale_after_seconds` before collection, and the largest lag."""
     stations = F.col("data.data.stations")
-    epoch = F.unix_seconds(label_instant(F.col("metadata.collected_at")))
-    lags = F.filter(F.transform(stations, lambda s: epoch - s["last_reported"]), lambda x: x.isNotNull())
-    return status.select(
+    # The label is parsed once per file; the lambda only subtracts.
+    timed = status.withColumn("_epoch", F.unix_seconds(label_instant(F.col("metadata.collected_at"))))
+    lags = F.filter(F.transform(stations, lambda s: F.col("_epoch") - s["last_reported"]),
+                    lambda x: x.isNotNull())
+    return timed.select(
         "file_path",
         F.coalesce(_length(stations), F.lit(0)).cast("bigint").alias("n_entries"),
         F.coalesce(F.size(F.filter(lags, lambda x: x > stale_after_seconds)), F.lit(0))

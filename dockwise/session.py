@@ -17,6 +17,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Broadcasts are decided from measured sizes only: the planner's static
+# estimate of a side is taken before an explode multiplies its rows, so a
+# table that looks small on disk can be large once flattened.  Adaptive
+# execution broadcasts a join side whose shuffle output measured below the
+# limit and keeps a shuffle join otherwise.
+_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+}
+
 _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,13 +36,16 @@ _RUNTIME_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and enable adaptive execution.
+    """Pin the session to UTC, broadcast only by measured size, and enable
+    adaptive execution.
 
     The time zone is always set, because every timestamp column produced
-    here is defined in UTC.  The adaptive settings are only filled in when
-    the session has not chosen them itself.
+    here is defined in UTC.  The other adaptive settings are only filled in
+    when the session has not chosen them itself.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in _BROADCAST.items():
+        spark.conf.set(key, value)
     for key, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -50,7 +63,8 @@ def build_session(master: str | None = None, app_name: str = "dockwise",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false")
+    builder = (builder.config("spark.sql.session.timeZone", "UTC").config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():
