@@ -94,3 +94,9 @@ def test_single_run_query_appends_latest_run(spark, small):
     rows = J.transform_single_run(spark, small)
     assert rows.columns == PROCESSED_COLUMNS
     assert rows.select("snapshot_id").distinct().count() <= 1
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_run_counts_match_sql(spark, request, scale):
+    tables = request.getfixturevalue(scale)
+    assert_same(J.incremental_run_counts(spark, tables), tables, J.INCREMENTAL_RUN_COUNTS_SQL)
