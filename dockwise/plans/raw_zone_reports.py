@@ -167,7 +167,7 @@ STALE_STATION_REPORTS_SQL = f"""
 WITH lags AS (
   SELECT file_path, data.data.stations AS st,
          list_filter(list_transform(data.data.stations,
-           lambda s: epoch({duck.instant('metadata.collected_at')})::BIGINT - s.last_reported),
+           lambda s: floor(epoch({duck.instant('metadata.collected_at')}))::BIGINT - s.last_reported),
            lambda x: x IS NOT NULL) AS l
   FROM status_docs)
 SELECT file_path, coalesce(len(st), 0)::BIGINT AS n_entries,
