@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockwise.functions.labels import label_instant
 
 
-def bikes_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def bikes_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per station: readings, and approximate median and 90th percentile of
     free bikes (rank error at most 1/accuracy of the station's readings)."""
     kept = readings.where(F.col("station_id").isNotNull() & F.col("num_bikes_available").isNotNull())

@@ -9,7 +9,7 @@ within chord distance S of a station lies in those cubes when the cube
 side is S; that makes both searches exact:
 
 * nearest neighbours: a station is settled once its k-th candidate is
-  within chord distance S; unsettled stations retry with cubes four times
+  within chord distance S; unsettled stations retry with cubes eight times
   larger, and a cube side of the Earth's diameter holds every station;
 * proximity links (at most 200 m apart) use cubes of 200 m.
 
@@ -100,7 +100,7 @@ def nearest_neighbors(spark: SparkSession, locations: DataFrame, k: int = 5,
         pending = pending.join(settled, "station_id", "left_anti").checkpoint()
         if pending.isEmpty():
             break
-        side *= 4
+        side *= 8
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
