@@ -24,6 +24,8 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwise.session import checkpoint_root
+
 EARTH_RADIUS_M = 6371008.8
 
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
@@ -80,6 +82,7 @@ def nearest_neighbors(spark: SparkSession, locations: DataFrame, k: int = 5,
     within chord distance of the cube side; the rest retry with larger
     cubes.  Rounds are checkpointed so each starts from stored rows.
     """
+    checkpoint_root(spark)
     stations = locations.select("station_id", "lat", "lon").checkpoint()
     pending = stations
     done: list[DataFrame] = []
@@ -123,6 +126,7 @@ def connected_groups(spark: SparkSession, nodes: DataFrame, links: DataFrame,
     neighbours, then jumps to the label of its label; rounds stop when no
     label changes.
     """
+    checkpoint_root(spark)
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = edges.checkpoint()
     labels = nodes.select("station_id", F.col("station_id").alias("label")).checkpoint()

@@ -50,62 +50,96 @@ def _shape_error(v: Column, kind: str) -> Column:
             .when(F.size(as_list) == 0, "empty_list"))
 
 
+def validate_station_payloads(payload: Column) -> Column:
+    """First broken shape rule of a parsed station payload (VARIANT), or
+    null: it must be an object whose `data` object holds a non-empty
+    `stations` list."""
+    return _shape_error(payload, "station")
+
+
+def validate_weather_payloads(payload: Column) -> Column:
+    """First broken shape rule of a parsed forecast (VARIANT), or null: it
+    must be an object whose `hourly` object holds a non-empty `time` list.
+    The temperature and code lists are not checked."""
+    return _shape_error(payload, "weather")
+
+
 def current_label() -> Column:
     """The current time as a canonical UTC collection label."""
     return F.concat(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
-def validate_responses(responses: DataFrame, feeds: str = "all", now: str | None = None) -> DataFrame:
-    """Classify and wrap logged responses.
-
-    `feeds` chooses the feeds to keep (`status`, `info`, `weather`,
-    `both` or `all`); rows of other valid feeds are dropped, rows with an
-    unknown feed are kept and rejected.  `now` is the label given to rows
-    without one (default: the current time).  Output: feed, collected_at
-    (canonical), fetched_at, error, raw_key, document, plus the parsed
-    label's partition fields and snapshot id for writing.
-    """
-    chosen = FEED_CHOICES[feeds]
+def route_feeds(responses: DataFrame, feeds: str = "all") -> DataFrame:
+    """Keep the rows of the chosen feeds (`status`, `info`, `weather`,
+    `both` for the two station feeds, or `all`); rows whose feed is not a
+    known one are kept so that they are rejected, not silently lost."""
     feed = F.col("feed")
-    valid_feed = feed.isin("status", "info", "weather")
-    rows = (responses.where(~valid_feed | feed.isNull() | feed.isin(*chosen))
-            .withColumn("_v", F.try_parse_json(F.col("body"))))
+    known = feed.isin(*FEED_CHOICES["all"])
+    return responses.where(~known | feed.isNull() | feed.isin(*FEED_CHOICES[feeds]))
+
 
-    given = F.col("collected_at")
+def decode_responses(responses: DataFrame, now: str | None = None) -> DataFrame:
+    """Parse each body once and settle the transport-level outcome.
+
+    Adds `label` (canonical collection label; `now`, or the current time,
+    when none was logged), `payload` (the body as VARIANT, null when it is
+    not JSON) and `error` for the first broken rule among unknown_feed,
+    bad_label, no_response, http_error and invalid_json.
+    """
+    feed, given, status = F.col("feed"), F.col("collected_at"), F.col("http_status")
     fallback = canonical_label(F.lit(now)) if now is not None else current_label()
-    label = F.when(given.isNull(), fallback).otherwise(canonical_label(given))
-    v = F.col("_v")
-    is_station = feed.isin(*STATION_FEEDS)
-    status = F.col("http_status")
-    error = (F.when(~valid_feed | feed.isNull(), "unknown_feed")
+    decoded = responses.withColumn("payload", F.try_parse_json(F.col("body")))
+    error = (F.when(~feed.isin(*FEED_CHOICES["all"]) | feed.isNull(), "unknown_feed")
              .when(given.isNotNull() & label_local(given).isNull(), "bad_label")
              .when(status.isNull(), "no_response")
              .when((status >= 400) & (status <= 599), "http_error")
-             .when(v.isNull(), "invalid_json")
-             .when(is_station, _shape_error(v, "station"))
-             .otherwise(_shape_error(v, "weather")))
-
-    stations = F.try_variant_get(v, "$.data.stations", "array<variant>")
+             .when(F.col("payload").isNull(), "invalid_json"))
+    return decoded.select(
+        "*", F.when(given.isNull(), fallback).otherwise(canonical_label(given)).alias("label"),
+        error.alias("error"))
+
+
+def check_payloads(decoded: DataFrame) -> DataFrame:
+    """Fill `error` with the first broken shape rule of rows that passed
+    decoding: station rules for station feeds, forecast rules otherwise."""
+    shape = (F.when(F.col("feed").isin(*STATION_FEEDS), validate_station_payloads(F.col("payload")))
+             .otherwise(validate_weather_payloads(F.col("payload"))))
+    return decoded.withColumn("error", F.coalesce(F.col("error"), shape))
+
+
+def wrap_snapshots(checked: DataFrame) -> DataFrame:
+    """Add `document`, the text to store for accepted rows: station payloads
+    inside the envelope {"metadata": {collected_at, record_count}, "data":
+    payload} with record_count the number of stations; forecasts as
+    received.  Rejected rows get null."""
+    stations = F.try_variant_get(F.col("payload"), "$.data.stations", "array<variant>")
     envelope = F.concat(
         F.lit('{"metadata":'),
-        F.to_json(F.struct(F.col("_label").alias("collected_at"),
+        F.to_json(F.struct(F.col("label").alias("collected_at"),
                            F.size(stations).cast("bigint").alias("record_count"))),
         F.lit(',"data":'), F.trim(F.col("body")), F.lit("}"),
     )
-    document = F.when(is_station, envelope).otherwise(F.trim(F.col("body")))
+    document = F.when(F.col("feed").isin(*STATION_FEEDS), envelope).otherwise(F.trim(F.col("body")))
+    return checked.withColumn("document", F.when(F.col("error").isNull(), document))
+
 
-    checked = rows.select("feed", "fetched_at", "body", "http_status", "_v",
-                          F.col("collected_at").alias("label_text"),
-                          label.alias("_label"), error.alias("error"))
+def validate_responses(responses: DataFrame, feeds: str = "all", now: str | None = None) -> DataFrame:
+    """Classify and wrap logged responses: route, decode, check, wrap.
+
+    Output: feed, collected_at (canonical), fetched_at, error, raw_key,
+    document, plus `label_text` (the label as logged) and the partition
+    fields and snapshot id used to store accepted documents.
+    """
+    wrapped = wrap_snapshots(check_payloads(decode_responses(route_feeds(responses, feeds), now)))
     accepted = F.col("error").isNull()
-    parts = partition_values(F.col("_label"))
-    return checked.select(
-        "feed", F.col("_label").alias("collected_at"), "fetched_at", "error",
-        F.when(accepted, raw_key(F.col("feed"), F.col("_label"))).alias("raw_key"),
-        F.when(accepted, document).alias("document"),
-        "label_text",
+    parts = partition_values(F.col("label"))
+    return wrapped.select(
+        "feed", F.col("label").alias("collected_at"), "fetched_at", "error",
+        F.when(accepted, raw_key(F.col("feed"), F.col("label"))).alias("raw_key"),
+        "document",
+        F.col("collected_at").alias("label_text"),
         *[F.when(accepted, value).alias(name) for name, value in parts.items()],
-        F.when(accepted, label_snapshot_id(F.col("_label"))).alias("snapshot"),
+        F.when(accepted, label_snapshot_id(F.col("label"))).alias("snapshot"),
     )
 
 

@@ -56,6 +56,12 @@ def stored_snapshot_ids(processed: DataFrame) -> DataFrame:
     return processed.select("snapshot_id").where(F.col("snapshot_id").isNotNull()).distinct()
 
 
+def new_snapshots(rows: DataFrame, processed: DataFrame) -> DataFrame:
+    """Rows whose snapshot id has no row in the processed table: a snapshot
+    is skipped whole if any row of it is stored (the first write wins)."""
+    return rows.join(stored_snapshot_ids(processed), "snapshot_id", "left_anti")
+
+
 def pending_runs(ids: DataFrame, processed: DataFrame) -> DataFrame:
     """Complete runs the processed table does not hold yet."""
     return complete_runs(ids).join(stored_snapshot_ids(processed), "snapshot_id", "left_anti")

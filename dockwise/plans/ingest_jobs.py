@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dockwise.operators.ingest import INGESTED_COLUMNS, error_counts, validate_responses
 from dockwise.plans import duck
 from dockwise.plans.common import responses
-from dockwise.session import new_work_dir
+from dockwise.session import checkpoint_root, new_work_dir
 from dockwise.sources.raw_zone import write_raw
 
 
@@ -29,6 +29,7 @@ def ingest_to(spark: SparkSession, logged: DataFrame, root: str, feeds: str = "a
     The validated rows are checkpointed first, so validation runs once and
     completes before anything is written.
     """
+    checkpoint_root(spark)
     validated = validate_responses(logged, feeds, now).checkpoint()
     ingest(validated, f"{root}/raw", f"{root}/quarantine")
     return validated.select(*INGESTED_COLUMNS)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockwise.operators import availability as A
+from dockwise.operators.quality import filter_snapshot as select_snapshot
 from dockwise.plans import duck
 from dockwise.plans.common import distinct_processed, processed
 
@@ -19,7 +19,7 @@ def scan_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_snapshot(spark: SparkSession, tables_dir: str, snapshot_id: str = DEFAULT_SNAPSHOT) -> DataFrame:
     """Stored rows of one snapshot; the equality filter reaches the Parquet scan."""
-    return processed(spark, tables_dir).where(F.col("snapshot_id") == snapshot_id)
+    return select_snapshot(processed(spark, tables_dir), snapshot_id)
 
 
 def station_hourly_availability(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder below the checkpoint root for one job run."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/dockwise/{purpose}/{uuid.uuid4().hex}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)

@@ -45,6 +45,22 @@ def scan_raw(spark: SparkSession, paths: str | list[str], feed: str) -> DataFram
     )
 
 
+def scan_status(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Stored availability documents, one row per file."""
+    return scan_raw(spark, paths, "status")
+
+
+def scan_info(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Stored station-information documents, one row per file."""
+    return scan_raw(spark, paths, "info")
+
+
+def scan_weather(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Stored forecast documents, one row per file; the path is their only
+    run identity."""
+    return scan_raw(spark, paths, "weather")
+
+
 def read_docs_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of stored documents (one row per file)."""
     return spark.read.parquet(path)

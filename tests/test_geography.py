@@ -1,7 +1,5 @@
 import math
 
-import pytest
-
 from dockwise.operators import geo
 from dockwise.plans import geography as G
 from tests.oracle import assert_same
