@@ -159,7 +159,7 @@ STATION_WEEKLY_PROFILE_SQL = f"""
 SELECT station_id, isodow(timezone('Europe/Paris', timezone('UTC', hour_match)))::INTEGER AS local_dow,
        hour(timezone('Europe/Paris', timezone('UTC', hour_match)))::INTEGER AS local_hour,
        count(*)::BIGINT AS n_readings, avg(num_bikes_available) AS avg_bikes
-FROM (SELECT DISTINCT * EXCLUDE (hour_match), hour_match::TIMESTAMP AS hour_match FROM processed_readings)
+FROM (SELECT DISTINCT * EXCLUDE (hour_match), timezone('UTC', hour_match) AS hour_match FROM processed_readings)
 WHERE station_id IS NOT NULL AND hour_match IS NOT NULL AND num_bikes_available IS NOT NULL
 GROUP BY ALL
 """
