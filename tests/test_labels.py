@@ -17,6 +17,8 @@ def _one(spark, expr, value):
     ("2024-08-01T12:00:00Z", dt.datetime(2024, 8, 1, 12, 0)),
     ("2024-08-01T12:00:00", dt.datetime(2024, 8, 1, 12, 0)),
     ("2024-08-01T12:00:00.250000-05:00", dt.datetime(2024, 8, 1, 17, 0, 0, 250000)),
+    ("2024-08-01T12:00:00+0130", dt.datetime(2024, 8, 1, 10, 30)),
+    ("2024-08-01 12:00:00+01:00", dt.datetime(2024, 8, 1, 11, 0)),
     ("2024-08-01", dt.datetime(2024, 8, 1, 0, 0)),
     ("2024", None), ("yesterday", None), ("2024-13-01T00:00:00", None), ("", None), (None, None),
 ])
