@@ -8,7 +8,7 @@ summarised inside each task and only the small sketches are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions.labels import label_instant
@@ -42,14 +42,12 @@ def heavy_empty_stations(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Stations holding at least `share` of all empty readings (installed,
     no bike), with their counts.
 
-    Counts are partial aggregates per station; the total and the share
-    test run on the per-station table, whose size is the number of
-    stations, not of readings.
+    Counts are partial aggregates per station, kept so that the total (one
+    number) and the share test read them without counting again.
     """
     empty = readings.where(F.col("station_id").isNotNull() & (F.col("is_installed") == 1)
                            & (F.col("num_bikes_available") == 0))
-    counts = empty.groupBy("station_id").agg(F.count(F.lit(1)).alias("est_empty"))
-    total = F.sum("est_empty").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where(F.col("est_empty") >= share * F.col("_total"))
-            .select("station_id", "est_empty"))
+    counts = empty.groupBy("station_id").agg(F.count(F.lit(1)).alias("est_empty")).checkpoint()
+    # One number: the total of empty readings.
+    total = counts.agg(F.sum("est_empty")).first()[0] or 0
+    return counts.where(F.col("est_empty") >= F.lit(share * total)).select("station_id", "est_empty")

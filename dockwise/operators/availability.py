@@ -170,7 +170,9 @@ def station_snapshot_readings(rows: DataFrame) -> DataFrame:
     snapshot; the instant comes from the collection label (offset applied,
     none meaning UTC).  Used by the sequence analyses below.
     """
-    kept = rows.where(F.col("station_id").isNotNull())
+    # One shuffle by station serves both this grouping and the per-station
+    # ordering windows that follow.
+    kept = rows.where(F.col("station_id").isNotNull()).repartition("station_id")
     return (kept.groupBy("station_id", "snapshot_id")
             .agg(F.max(_bikes()).alias("bikes"),
                  F.min(label_instant(F.col("collected_at"))).alias("instant"),
