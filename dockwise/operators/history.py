@@ -44,7 +44,9 @@ def listing_candidates(info_docs: DataFrame) -> DataFrame:
     flat = flatten_info(readable.drop("snapshot_id"))
     key = F.struct(*[F.struct(F.col(a).isNull().alias("missing"), F.col(a).alias("value"))
                      .alias(a) for a in ATTRIBUTES])
-    return (flat.where(F.col("station_id").isNotNull())
+    # Partitioned by station once: the pick, and the per-station windows
+    # over the listings, then need no further shuffle of the entries.
+    return (flat.where(F.col("station_id").isNotNull()).repartition("station_id")
             .groupBy("station_id", "snapshot_id").agg(F.min(key).alias("pick")))
 
 
