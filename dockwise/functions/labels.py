@@ -91,10 +91,11 @@ def label_snapshot_id(label: Column | str) -> Column:
 def path_snapshot_id(path: Column | str) -> Column:
     """The snapshot id named by a stored file's path, or null."""
     path = _c(path)
-    return F.coalesce(
-        F.nullif(F.regexp_extract(path, _NAME_ID, 1), F.lit("")),
-        F.nullif(F.regexp_extract(path, _DIR_ID, 1), F.lit("")),
-    )
+    name = F.regexp_extract(path, _NAME_ID, 1)
+    folder = F.regexp_extract(path, _DIR_ID, 1)
+    # Plain conditionals (not nullif) keep the projection collapsible, so
+    # scans still prune the nested columns a job does not use.
+    return F.when(name != "", name).when(folder != "", folder)
 
 
 def snapshot_id(path: Column | str, label: Column | str | None = None) -> Column:

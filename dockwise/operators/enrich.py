@@ -28,6 +28,9 @@ LOCAL_ZONE = "Europe/Paris"
 _READING_COLUMNS = ["snapshot_id", "hour_match", "station_id", "num_bikes_available",
                     "num_docks_available", "is_installed", "is_renting", "is_returning",
                     "collected_at"]
+# Station fields of a status entry that enriched readings carry.
+READING_FIELDS = ["station_id", "numBikesAvailable", "numDocksAvailable", "is_installed", "is_renting",
+                  "is_returning"]
 _FORECAST_COLUMNS = ["weather_code", "temperature", "weather_time", "weather_description"]
 
 
@@ -93,5 +96,5 @@ def enrich_snapshots(status_docs: DataFrame, info_docs: DataFrame, weather_docs:
     `weather_tz='Europe/Paris'` matches them in the forecast's own local
     time, which is what the labels mean.
     """
-    return enrich_readings(flatten_status(status_docs), flatten_info(info_docs),
-                           flatten_weather(weather_docs), weather_tz)
+    readings = flatten_status(status_docs, fields=READING_FIELDS)
+    return enrich_readings(readings, flatten_info(info_docs), flatten_weather(weather_docs), weather_tz)

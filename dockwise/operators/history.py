@@ -41,7 +41,7 @@ def listing_candidates(info_docs: DataFrame) -> DataFrame:
     """
     readable = tag_snapshots(info_docs).where(
         label_instant(F.col("metadata.collected_at")).isNotNull() & F.col("snapshot_id").isNotNull())
-    flat = flatten_info(readable.drop("snapshot_id"))
+    flat = flatten_info(readable.drop("snapshot_id"), fields=["station_id", *ATTRIBUTES])
     key = F.struct(*[F.struct(F.col(a).isNull().alias("missing"), F.col(a).alias("value"))
                      .alias(a) for a in ATTRIBUTES])
     # Partitioned by station once: the pick, and the per-station windows
@@ -116,7 +116,8 @@ def latest_locations(info_docs: DataFrame) -> DataFrame:
     """Each station's location: its first entry (array order) in the info
     file that arrived last among those listing it (ties: larger path).
     Stations whose picked location lacks lat or lon are left out."""
-    flat = flatten_info(info_docs, with_position=True).where(F.col("station_id").isNotNull())
+    flat = (flatten_info(info_docs, with_position=True, fields=["station_id", "lat", "lon"])
+            .where(F.col("station_id").isNotNull()))
     order = F.struct(F.col("file_modification_time"), F.col("file_path"), (-F.col("position")).alias("p"))
     picked = flat.groupBy("station_id").agg(F.max_by(F.struct("lat", "lon"), order).alias("loc"))
     return (picked.select("station_id", "loc.lat", "loc.lon")

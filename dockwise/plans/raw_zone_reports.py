@@ -83,15 +83,15 @@ def _snapshot_files(spark: SparkSession, tables_dir: str, feed: str) -> DataFram
 
 def unlisted_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations reporting in a snapshot but missing from its station information."""
-    return R.unlisted_stations(flatten_status(docs(spark, tables_dir, "status")),
-                               flatten_info(docs(spark, tables_dir, "info")),
+    return R.unlisted_stations(flatten_status(docs(spark, tables_dir, "status"), fields=["station_id"]),
+                               flatten_info(docs(spark, tables_dir, "info"), fields=["station_id"]),
                                _snapshot_files(spark, tables_dir, "info"))
 
 
 def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations listed in a snapshot that sent no reading in it."""
-    return R.silent_stations(flatten_status(docs(spark, tables_dir, "status")),
-                             flatten_info(docs(spark, tables_dir, "info")),
+    return R.silent_stations(flatten_status(docs(spark, tables_dir, "status"), fields=["station_id"]),
+                             flatten_info(docs(spark, tables_dir, "info"), fields=["station_id", "capacity"]),
                              _snapshot_files(spark, tables_dir, "status")).select(
         "snapshot_id", "station_id", "capacity")
 

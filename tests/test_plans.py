@@ -31,3 +31,11 @@ def test_flatten_reads_only_used_fields(spark, small):
 def test_snapshot_filter_reaches_the_scan(spark, small):
     plan = _plan(processed_reports.filter_snapshot(spark, small, "20241013T060000Z"))
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id,20241013T060000Z)]" in plan
+
+
+def test_flagship_scans_read_only_used_fields(spark, small):
+    plan = _plan(enrichment.enriched_readings(spark, small))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+    assert len(schemas) == 3
+    for unused in ("stationCode", "last_reported", "num_bikes_available", "rental_methods", "record_count"):
+        assert all(unused not in s for s in schemas), unused
