@@ -100,3 +100,16 @@ def test_single_run_query_appends_latest_run(spark, small):
 def test_run_counts_match_sql(spark, request, scale):
     tables = request.getfixturevalue(scale)
     assert_same(J.incremental_run_counts(spark, tables), tables, J.INCREMENTAL_RUN_COUNTS_SQL)
+
+
+def test_compaction_leaves_few_files_per_hour(spark, odd, scratch):
+    import collections
+    import glob
+    import os
+
+    rows = scan_processed(spark, f"{odd}/processed_readings.parquet")
+    J.compact(spark, rows, f"{scratch}/compacted")
+    files = glob.glob(f"{scratch}/compacted/year=*/month=*/day=*/hour=*/*.parquet")
+    per_hour = collections.Counter(os.path.dirname(f) for f in files)
+    assert per_hour and max(per_hour.values()) <= 2
+    assert scan_processed(spark, f"{scratch}/compacted").count() == rows.count()
