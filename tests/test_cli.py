@@ -19,3 +19,25 @@ def test_incremental_and_backfill_over_a_raw_zone(spark, scratch):
     assert main(["backfill", "--raw", f"{scratch}/raw", "--out", f"{scratch}/b"]).endswith("with 3 rows")
     assert main(["stream", "--raw", f"{scratch}/raw", "--processed", f"{scratch}/s",
                  "--state", f"{scratch}/state"]).endswith("holds 3 rows")
+
+
+def test_ingest_command(spark, scratch):
+    import datetime as dt
+    import json
+
+    from dockwise.schemas import RESPONSES
+    from dockwise.sources.raw_zone import scan_raw
+
+    # Made-up logged fetches: one valid forecast and one failed call.
+    body = json.dumps({"hourly": {"time": ["2024-08-01T12:00"], "temperature_2m": [20.0],
+                                  "weather_code": [0]}})
+    logged = spark.createDataFrame([
+        ("weather", "2024-08-01T12:00:00+00:00", 200, body, dt.datetime(2024, 8, 1, 12, 1)),
+        ("weather", "2024-08-01T13:00:00+00:00", 502, "bad gateway", dt.datetime(2024, 8, 1, 13, 1)),
+    ], RESPONSES)
+    logged.write.parquet(f"{scratch}/log")
+    assert main(["ingest", "--responses", f"{scratch}/log", "--out", f"{scratch}/zone"]) == \
+        f"validated 2 fetches into {scratch}/zone"
+    stored = scan_raw(spark, f"{scratch}/zone/raw/weather", "weather").collect()
+    assert [r.hourly.temperature_2m for r in stored] == [[20.0]]
+    assert spark.read.parquet(f"{scratch}/zone/quarantine").first().error == "http_error"
