@@ -39,3 +39,14 @@ def test_flagship_scans_read_only_used_fields(spark, small):
     assert len(schemas) == 3
     for unused in ("stationCode", "last_reported", "num_bikes_available", "rental_methods", "record_count"):
         assert all(unused not in s for s in schemas), unused
+
+
+def test_stored_id_check_pushes_the_id_range(spark, small):
+    from dockwise.plans.incremental import stored_among
+    from dockwise.sources.processed import scan_processed
+
+    stored = scan_processed(spark, f"{small}/processed_readings.parquet")
+    candidates = spark.createDataFrame([("20241101T000000Z",), ("20241102T000000Z",)], "snapshot_id string")
+    plan = _plan(stored_among(stored, candidates))
+    assert "GreaterThanOrEqual(snapshot_id,20241101T000000Z)" in plan
+    assert "LessThanOrEqual(snapshot_id,20241102T000000Z)" in plan
