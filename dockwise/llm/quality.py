@@ -100,7 +100,10 @@ def judge_documents(docs: DataFrame, text: str = "text", min_words: int = MIN_WO
 
 def clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that are kept, without their removed lines; same columns."""
-    kept = judge_documents(docs, text).filter("kept")
+    # A filter moves below the columns it needs and then computes them inside
+    # each other's lambdas; a row number in it keeps it above them.
+    judged = judge_documents(docs, text).withColumn("number", F.monotonically_increasing_id())
+    kept = judged.filter("kept and number >= 0")
     return kept.select(*(F.col("clean_text").alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
                          for c in docs.columns))
 
