@@ -14,6 +14,7 @@ any Hadoop-compatible location.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from dockwise.operators.ingest import FEED_CHOICES
 from dockwise.schemas import FEEDS, RESPONSES
@@ -55,12 +56,15 @@ def main(argv: list[str] | None = None) -> str:
     """Run one command; returns (and prints) a one-line summary."""
     from dockwise.plans import incremental as jobs
     from dockwise.plans.ingest_jobs import ingest_to
-    from dockwise.sources.processed import scan_processed
+    from dockwise.sources.processed import replace_processed, scan_processed
     from dockwise.sources.raw_zone import scan_raw
     from dockwise.streaming.jobs import incremental_stream
     from dockwise.streaming.sources import raw_json_stream
 
     args = _parser().parse_args(argv)
+    for name, value in vars(args).items():
+        if isinstance(value, str) and value.startswith("s3://"):
+            setattr(args, name, "s3a://" + value.removeprefix("s3://"))
     spark = build_session(app_name=f"dockwise-{args.command}")
 
     def raw(feed: str):
@@ -86,7 +90,10 @@ def main(argv: list[str] | None = None) -> str:
                                    f"{state}/pending", f"{state}/checkpoint")
         summary = f"processed table holds {table.count()} rows"
     else:
-        table = jobs.backfill(spark, raw("status"), raw("info"), raw("weather"), args.out)
+        fresh = f"{args.out.rstrip('/')}-rebuilt-{uuid.uuid4().hex}"
+        jobs.backfill(spark, raw("status"), raw("info"), raw("weather"), fresh)
+        replace_processed(spark, fresh, args.out)
+        table = scan_processed(spark, args.out)
         summary = f"rebuilt {args.out} with {table.count()} rows"
     print(summary)
     return summary

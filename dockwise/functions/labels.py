@@ -20,14 +20,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted label shape: a date, optionally a time with minutes, seconds and
-# up to six fraction digits, optionally an offset (Z or +HH:MM / +HHMM).
+# Accepted label shape: a date, optionally a time down to hours, minutes,
+# seconds or a fraction, and only after a time an offset under 24 hours; with
+# or without separators.
+_OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
 LABEL_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}|\d{8})"
+    r"([T ](\d{2}(:\d{2}(:\d{2}([.,]\d+)?)?)?|\d{4}(\d{2}([.,]\d+)?)?)" + _OFFSET + r"?)?$"
+)
+_OFFSET_SUFFIX = r"(?<=[T ][\d:.,]{2,40})(" + _OFFSET + r")$"
+# The usual form, which needs no rewriting.
+_PLAIN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+_TO_PLAIN = (
+    (r"^(\d{4})(\d{2})(\d{2})(?!\d)", "$1-$2-$3"),
+    (r"([T ]\d{2})(\d{2})", "$1:$2"),
+    (r"([T ]\d{2}:\d{2})(\d{2})", "$1:$2"),
+    (r"([T ]\d{2})$", "$1:00"),
+    (r"[.,](\d{1,6})\d*$", ".$1"),
 )
-_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:?\d{2})$"
 
 # Snapshot id in a path: the writer layout `snapshot_ID.json`, or the
 # directory layout `snapshot=ID/part-*.json`.
@@ -47,13 +57,17 @@ def label_local(label: Column | str) -> Column:
     """
     label = _c(label)
     naive = F.regexp_replace(label, _OFFSET_SUFFIX, "")
-    return F.when(label.rlike(LABEL_PATTERN), naive.try_cast("timestamp_ntz"))
+    plain = naive
+    for written, extended in _TO_PLAIN:
+        plain = F.regexp_replace(plain, written, extended)
+    return F.when(label.rlike(LABEL_PATTERN),
+                  F.when(naive.rlike(_PLAIN), naive).otherwise(plain).try_cast("timestamp_ntz"))
 
 
 def label_offset(label: Column | str) -> Column:
     """The written offset as `+HH:MM` (`Z` gives `+00:00`); null when absent."""
     raw = F.regexp_extract(_c(label), _OFFSET_SUFFIX, 1)
-    digits = F.regexp_replace(raw, ":", "")
+    digits = F.rpad(F.regexp_replace(raw, ":", ""), 5, "0")
     return (
         F.when(raw == "Z", F.lit("+00:00"))
         .when(raw != "", F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
@@ -73,7 +87,7 @@ def label_instant(label: Column | str) -> Column:
         F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
         F.coalesce(label_offset(label), F.lit("+00:00")),
     )
-    direct = F.try_to_timestamp(label)
+    direct = F.when(label.rlike(r"^.{10}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"), F.try_to_timestamp(label))
     return F.when(label.rlike(LABEL_PATTERN),
                   F.coalesce(direct, F.when(local.isNotNull(), F.try_to_timestamp(rewritten))))
 

@@ -117,8 +117,7 @@ def proximity_links(locations: DataFrame, max_m: float) -> DataFrame:
             .select(F.col("station_id").alias("a"), F.col("neighbor_id").alias("b")))
 
 
-def connected_groups(spark: SparkSession, nodes: DataFrame, links: DataFrame,
-                     max_rounds: int = 200) -> DataFrame:
+def connected_groups(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(station_id, component_id): the smallest station id reachable
     through `links` (columns a, b).  Stations without a link are alone.
 
@@ -130,7 +129,7 @@ def connected_groups(spark: SparkSession, nodes: DataFrame, links: DataFrame,
     edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = edges.checkpoint()
     labels = nodes.select("station_id", F.col("station_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via = (edges.join(labels.withColumnRenamed("station_id", "b"), "b")
                .groupBy(F.col("a").alias("station_id")).agg(F.min("label").alias("via")))
         step = (labels.join(via, "station_id", "left")
@@ -144,7 +143,6 @@ def connected_groups(spark: SparkSession, nodes: DataFrame, links: DataFrame,
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component_id")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def proximity_components(spark: SparkSession, locations: DataFrame, max_m: float = 200.0) -> DataFrame:

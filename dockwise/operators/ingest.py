@@ -88,7 +88,12 @@ def decode_responses(responses: DataFrame, now: str | None = None) -> DataFrame:
     """
     feed, given, status = F.col("feed"), F.col("collected_at"), F.col("http_status")
     fallback = canonical_label(F.lit(now)) if now is not None else current_label()
-    decoded = responses.withColumn("payload", F.try_parse_json(F.col("body")))
+    # The parser ignores what follows a complete value; inside a list and an
+    # object such text is an error.
+    body = F.col("body")
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    decoded = responses.withColumn("payload", F.when(alone, F.try_parse_json(body)))
     error = (F.when(~feed.isin(*FEED_CHOICES["all"]) | feed.isNull(), "unknown_feed")
              .when(given.isNotNull() & label_local(given).isNull(), "bad_label")
              .when(status.isNull(), "no_response")
@@ -113,13 +118,15 @@ def wrap_snapshots(checked: DataFrame) -> DataFrame:
     payload} with record_count the number of stations; forecasts as
     received.  Rejected rows get null."""
     stations = F.try_variant_get(F.col("payload"), "$.data.stations", "array<variant>")
+    # Line breaks only stand between JSON values; without them a document is one line.
+    line = F.trim(F.regexp_replace("body", r"[\r\n]+", " "))
     envelope = F.concat(
         F.lit('{"metadata":'),
         F.to_json(F.struct(F.col("label").alias("collected_at"),
                            F.size(stations).cast("bigint").alias("record_count"))),
-        F.lit(',"data":'), F.trim(F.col("body")), F.lit("}"),
+        F.lit(',"data":'), line, F.lit("}"),
     )
-    document = F.when(F.col("feed").isin(*STATION_FEEDS), envelope).otherwise(F.trim(F.col("body")))
+    document = F.when(F.col("feed").isin(*STATION_FEEDS), envelope).otherwise(line)
     return checked.withColumn("document", F.when(F.col("error").isNull(), document))
 
 

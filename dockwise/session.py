@@ -11,7 +11,6 @@ split.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,6 +26,9 @@ _BROADCAST = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
+# A repeated key is valid JSON; the last value counts.
+_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -44,7 +46,7 @@ def configure(spark: SparkSession) -> SparkSession:
     when the session has not chosen them itself.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in _BROADCAST.items():
+    for key, value in (_BROADCAST | _JSON).items():
         spark.conf.set(key, value)
     for key, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
@@ -100,6 +102,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/dockwise/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

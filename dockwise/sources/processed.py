@@ -5,6 +5,11 @@ The table is read with its fixed schema, so partition values stay text
 (`month=08`, not `8`) and the forecast label keeps its own column name
 (`weather_time`), separate from the `hour` partition column.
 
+Jobs append whole batches: each batch, with its counts per snapshot, gets a
+folder of its own below `_appends`, and counts as part of the table from the
+moment its marker file exists.  A job that stops halfway leaves a folder
+without marker, which no reader uses.
+
 A table may be spread over several locations (for instance a frozen
 history plus the folder new runs are appended to); `scan_processed`
 takes them all and returns their union.
@@ -12,11 +17,27 @@ takes them all and returns their union.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dockwise.operators.quality import quality_counts
 from dockwise.schemas import PARTITION_COLUMNS, PROCESSED, PROCESSED_COLUMNS
 
+_APPENDS, _MARKER = "_appends", "_COMPLETE"
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that system's object."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _complete_appends(spark: SparkSession, root: str) -> list[str]:
+    files, at = _hadoop(spark, f"{root.rstrip('/')}/{_APPENDS}/*/{_MARKER}")
+    return sorted(f.getPath().getParent().toString() for f in files.globStatus(at) or [])
+
 
 def _is_missing_path(err: AnalysisException) -> bool:
     cls = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
@@ -46,7 +67,10 @@ def scan_processed(spark: SparkSession, *paths: str) -> DataFrame:
     read failure is raised, so that a broken read never looks like an
     empty table (which would let a snapshot be appended twice).
     """
+    appends = [f"{folder}/rows" for p in dict.fromkeys(paths) for folder in _complete_appends(spark, p)]
     parts = [df for df in (_read_one(spark, p) for p in paths) if df is not None]
+    if appends:
+        parts.append(spark.read.schema(PROCESSED).parquet(*appends).select(*PROCESSED_COLUMNS))
     if not parts:
         return empty_processed(spark)
     out = parts[0]
@@ -68,3 +92,45 @@ def write_processed(df: DataFrame, root: str, mode: str = "append") -> None:
        .write.mode(mode)
        .partitionBy(*PARTITION_COLUMNS)
        .parquet(root))
+
+
+def append_processed(df: DataFrame, root: str, name: str | None = None) -> DataFrame:
+    """Append a batch with its counts per snapshot, all or nothing, and
+    return the batch as stored.
+
+    `name` identifies the batch: one that is already complete is not written
+    again, and what an interrupted attempt left of it is replaced.
+    """
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/{_APPENDS}/{name or uuid.uuid4().hex}"
+    files, marker = _hadoop(spark, f"{folder}/{_MARKER}")
+    if not files.exists(marker):
+        write_processed(df, f"{folder}/rows", mode="overwrite")
+        rows = spark.read.schema(PROCESSED).parquet(f"{folder}/rows").select(*PROCESSED_COLUMNS)
+        quality_counts(rows).write.mode("overwrite").parquet(f"{folder}/counts")
+        files.create(marker, True).close()
+    return spark.read.schema(PROCESSED).parquet(f"{folder}/rows").select(*PROCESSED_COLUMNS)
+
+
+def append_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per appended snapshot, as recorded with each complete batch."""
+    folders = [f"{folder}/counts" for folder in _complete_appends(spark, root)]
+    return spark.read.parquet(*folders) if folders else quality_counts(empty_processed(spark))
+
+
+def replace_processed(spark: SparkSession, new: str, root: str) -> str | None:
+    """Put a completely written table in the place of the one at `root`.
+
+    The old table is moved aside, and back again if the new one cannot take
+    its place.  Returns where the old table is now, for its owner to remove.
+    """
+    files, target = _hadoop(spark, root.rstrip("/"))
+    source, aside = _hadoop(spark, new)[1], _hadoop(spark, f"{root.rstrip('/')}-replaced-{uuid.uuid4().hex}")[1]
+    existed = files.exists(target)
+    if existed and not files.rename(target, aside):
+        raise OSError(f"{target} could not be moved aside")
+    if not files.exists(source) or not files.rename(source, target):
+        if existed:
+            files.rename(aside, target)
+        raise OSError(f"{source} could not take the place of {target}")
+    return aside.toString() if existed else None

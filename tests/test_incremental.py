@@ -4,7 +4,7 @@ import pytest
 
 from dockwise.plans import incremental as J
 from dockwise.schemas import PROCESSED_COLUMNS
-from dockwise.sources.processed import scan_processed
+from dockwise.sources.processed import append_counts, replace_processed, scan_processed
 from dockwise.sources.raw_zone import scan_raw
 from tests.oracle import assert_same
 
@@ -77,7 +77,7 @@ def test_process_new_runs_twice(spark, small, scratch):
     assert first > 0
     second = J.process_new_runs(spark, *docs, scan_processed(spark, out), out).count()
     assert second == 0 and scan_processed(spark, out).count() == first
-    counts = spark.read.parquet(f"{out}/{J.COUNTS_FOLDER}")
+    counts = append_counts(spark, out)
     assert counts.groupBy().sum("n_rows").first()[0] == first
 
 
@@ -113,3 +113,42 @@ def test_compaction_leaves_few_files_per_hour(spark, odd, scratch):
     per_hour = collections.Counter(os.path.dirname(f) for f in files)
     assert per_hour and max(per_hour.values()) <= 2
     assert scan_processed(spark, f"{scratch}/compacted").count() == rows.count()
+
+
+def test_interrupted_append_is_done_again(spark, small, scratch):
+    from pathlib import Path
+
+    from dockwise.plans.common import raw_zone
+
+    out = f"{scratch}/processed"
+    docs = raw_zone(spark, small)
+    whole = J.process_new_runs(spark, *docs, scan_processed(spark, out), out).count()
+    # As if the job had stopped before the batch was complete: half its files, no marker.
+    marker = next(Path(out).glob("_appends/*/_COMPLETE"))
+    marker.unlink()
+    files = sorted(marker.parent.glob("rows/**/*.parquet"))
+    for file in files[::2]:
+        file.unlink()
+    assert scan_processed(spark, out).count() == 0
+    J.process_new_runs(spark, *docs, scan_processed(spark, out), out)
+    table = scan_processed(spark, out)
+    assert table.count() == whole
+    assert append_counts(spark, out).groupBy().sum("n_rows").first()[0] == whole
+
+
+def test_replacement_keeps_the_old_table_until_the_new_one_is_there(spark, small, scratch):
+    rows = scan_processed(spark, f"{small}/processed_readings.parquet")
+    table, fresh = f"{scratch}/table", f"{scratch}/fresh"
+    J.compact(spark, rows, table)
+    with pytest.raises(OSError):
+        replace_processed(spark, f"{scratch}/never-written", table)
+    assert scan_processed(spark, table).count() == rows.count()
+    J.dedupe(spark, scan_processed(spark, table), fresh)
+    old = replace_processed(spark, fresh, table)
+    assert scan_processed(spark, table).count() == rows.distinct().count()
+    assert scan_processed(spark, old).count() == rows.count()
+
+
+def test_single_run_needs_all_paths(spark, small):
+    with pytest.raises(ValueError):
+        J.transform_single_run(spark, small, status_path="only/this.json")

@@ -108,3 +108,22 @@ def test_envelope_and_raw_zone_round_trip(spark, scratch):
 def test_error_counts_match_sql(spark, request, scale):
     tables = request.getfixturevalue(scale)
     assert_same(I.response_error_counts(spark, tables), tables, I.RESPONSE_ERROR_COUNTS_SQL)
+
+
+def test_stored_documents_are_single_valid_lines(spark):
+    """Made-up bodies: printed over lines, with text after the value, with a repeated key."""
+    import datetime
+    import json
+
+    from dockwise.operators.ingest import validate_responses
+
+    station = '{"data": {"stations": [{"station_id": 1}]}}'
+    bodies = [json.dumps(json.loads(station), indent=2), station + " oops", station + "] [", station + "}",
+              '{"data": {"stations": [1], "a": 1, "a": 2}}', station + "\n"]
+    rows = [("status", f"2024-08-01T12:00:0{i}+00:00", 200, body, datetime.datetime(2024, 8, 1, 12))
+            for i, body in enumerate(bodies)]
+    logged = spark.createDataFrame(rows, "feed string, collected_at string, http_status int, body string, fetched_at timestamp")
+    out = {r.collected_at[18]: (r.error, r.document) for r in validate_responses(logged).collect()}
+    assert [out[str(i)][0] for i in range(6)] == [None, "invalid_json", "invalid_json", "invalid_json", None, None]
+    for i in (0, 4, 5):
+        assert "\n" not in out[str(i)][1] and json.loads(out[str(i)][1])["data"] == json.loads(bodies[i])

@@ -70,3 +70,19 @@ def test_weather_code_labels(spark):
     df = spark.createDataFrame([(0,), (3,), (4,), (99,), (None,)], "c bigint")
     got = [r.d for r in df.select(describe_code("c").alias("d")).collect()]
     assert got == ["Ciel dégagé", "Couvert", None, "Orage avec grêle", None]
+
+
+def test_short_and_basic_forms(spark):
+    from dockwise.functions.labels import canonical_label, label_instant
+
+    expected = {
+        "2024-08-01T12": "2024-08-01T12:00:00", "20240801T120000": "2024-08-01T12:00:00",
+        "2024-08-01T12:00:00+02": "2024-08-01T12:00:00+02:00", "2024-08-01": "2024-08-01T00:00:00",
+        "20240801": "2024-08-01T00:00:00", "2024-08-01T12:30:15.123456789Z": "2024-08-01T12:30:15.123456+00:00",
+        "20240801T1230-0330": "2024-08-01T12:30:00-03:30", "2024-08-01T12:00:00+25:00": None,
+        "2024-08-01Z": None, "2024": None, "2024-13-01T00:00:00": None, "yesterday": None, "": None,
+    }
+    table = spark.createDataFrame([(k,) for k in expected], "label string")
+    rows = table.select("label", canonical_label("label").alias("text"), label_instant("label").alias("at")).collect()
+    assert {r.label: r.text for r in rows} == expected
+    assert all((r.at is None) == (r.text is None) for r in rows)
