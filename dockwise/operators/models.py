@@ -82,14 +82,20 @@ def _split(hourly: DataFrame, name: str, cutoff: str):
     return assembler.transform(train), assembler.transform(test)
 
 
+def _nothing_to_learn(test: DataFrame, needed: str) -> None:
+    """Without training rows only an empty result is right."""
+    if not test.isEmpty():
+        raise ValueError(f"no readings before the cutoff have {needed}, so there is nothing to learn from")
+
+
 def next_hour_bikes(readings: DataFrame, cutoff: str) -> DataFrame:
     """Predicted mean free bikes of each station in the next UTC hour, for
     every hour from `cutoff` on that has readings at it and the next hour."""
     hourly = hourly_station_values(readings, F.avg("num_bikes_available").cast("double"), "bikes")
     train, test = _split(hourly, "bikes", cutoff)
     if train.isEmpty():
-        # No consecutive hours to learn from: keep the current value.
-        predicted = test.withColumn("prediction", F.col("value"))
+        _nothing_to_learn(test, "two consecutive hours")
+        predicted = test.withColumn("prediction", F.lit(None).cast("double"))
     else:
         model = LinearRegression(featuresCol="features", labelCol="next_value", regParam=0.01,
                                  elasticNetParam=0.0, loss="huber").fit(train)
@@ -107,10 +113,8 @@ def next_hour_empty(readings: DataFrame, cutoff: str) -> DataFrame:
     hourly = hourly_station_values(installed, empty, "empty")
     train, test = _split(hourly, "empty", cutoff)
     if train.select("next_value").distinct().count() < 2:
-        # Nothing (or a single outcome) to learn from: the station's
-        # training empty rate, smoothed toward one half.
-        p1 = (F.col("station_all") * 10 + 0.5) / 11
-        predicted = test
+        _nothing_to_learn(test, "both outcomes")
+        predicted, p1 = test, F.lit(None).cast("double")
     else:
         model = LogisticRegression(featuresCol="features", labelCol="next_value", regParam=0.001,
                                    probabilityCol="p").fit(train)
