@@ -70,13 +70,14 @@ class WordEncoder:
     def _look_up(self, keys: list[str], known: dict[str, bytes], before: str = "") -> bytes:
         found = list(map(known.get, keys))
         if None in found:
-            new = list({key for key, ids in zip(keys, found, strict=True) if ids is None})
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            new = list({keys[i] for i in gaps})
             if len(known) > REMEMBERED:
                 known.clear()
-                new = list(set(keys))
             known.update(zip(new, self._encode_pieces([key if key[0] == "\n" else before + key for key in new]),
                              strict=True))
-            found = list(map(known.__getitem__, keys))
+            for i in gaps:
+                found[i] = known[keys[i]]
         return b"".join(found)
 
     def encode(self, text: str | None) -> np.ndarray:
