@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 from dockwise.session import configure, new_work_dir
 
+# A join with a small, filtered side first drops the other side's rows without
+# a partner by a Bloom filter (4 MB at most) instead of shuffling them.  Spark
+# does so by itself from 10 GB on; here it already pays for smaller tables.
+_BLOOM = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "16MB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 25),
+}
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     configure(spark)
+    for key, value in _BLOOM.items():
+        spark.conf.set(key, value)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet").select(*columns or "*")
 
 
