@@ -170,9 +170,7 @@ def station_snapshot_readings(rows: DataFrame) -> DataFrame:
     snapshot; the instant comes from the collection label (offset applied,
     none meaning UTC).  Used by the sequence analyses below.
     """
-    # One shuffle by station serves both this grouping and the per-station
-    # ordering windows that follow.
-    kept = rows.where(F.col("station_id").isNotNull()).repartition("station_id")
+    kept = rows.where(F.col("station_id").isNotNull())
     return (kept.groupBy("station_id", "snapshot_id")
             .agg(F.max(_bikes()).alias("bikes"),
                  F.min(label_instant(F.col("collected_at"))).alias("instant"),
@@ -180,17 +178,31 @@ def station_snapshot_readings(rows: DataFrame) -> DataFrame:
                   .alias("out_of_service")))
 
 
-def _station_order() -> Window:
-    return Window.partitionBy("station_id").orderBy("instant", "snapshot_id")
+def _by_month(readings: DataFrame) -> tuple[DataFrame, Window]:
+    """Readings with their `month`, and the order within station and month.
+
+    There are few stations however long their history is, so readings are
+    ordered month by month; only a few values per month are then ordered
+    over a station's whole history.
+    """
+    return (readings.withColumn("month", F.date_trunc("month", "instant")),
+            Window.partitionBy("station_id", "month").orderBy("instant", "snapshot_id"))
 
 
 def bike_flow_daily(rows: DataFrame) -> DataFrame:
     """Bikes taken and returned per station and UTC day, from changes
     between consecutive readings of the station."""
-    readings = station_snapshot_readings(rows).where(
-        F.col("bikes").isNotNull() & F.col("instant").isNotNull())
-    delta = F.col("bikes") - F.lag("bikes").over(_station_order())
-    changes = readings.select("station_id", F.to_date("instant").alias("day"), delta.alias("delta"))
+    readings, within_month = _by_month(station_snapshot_readings(rows).where(
+        F.col("bikes").isNotNull() & F.col("instant").isNotNull()))
+    # A month's first reading follows the last one of the month before it.
+    last = F.max_by("bikes", F.struct("instant", "snapshot_id"))
+    carried = (readings.groupBy("station_id", "month").agg(last.alias("last"))
+               .select("station_id", "month",
+                       F.lag("last").over(Window.partitionBy("station_id").orderBy("month")).alias("carried")))
+    delta = F.col("bikes") - F.coalesce("previous", "carried")
+    changes = (readings.withColumn("previous", F.lag("bikes").over(within_month))
+               .join(carried, ["station_id", "month"])
+               .select("station_id", F.to_date("instant").alias("day"), delta.alias("delta")))
     return (changes.where(F.col("delta").isNotNull())
             .groupBy("station_id", "day")
             .agg(F.coalesce(F.sum(F.when(F.col("delta") < 0, -F.col("delta"))), F.lit(0)).alias("taken"),
@@ -198,22 +210,30 @@ def bike_flow_daily(rows: DataFrame) -> DataFrame:
                  F.count_if(F.col("delta") != 0).alias("changes")))
 
 
+def _numbered_runs(rows: DataFrame, order: Window) -> DataFrame:
+    """Number the runs of consecutive rows with the same `flag`."""
+    turns = F.coalesce((F.col("flag") != F.lag("flag").over(order)).cast("int"), F.lit(0))
+    return rows.withColumn("turns", turns).withColumn("run", F.sum("turns").over(order))
+
+
 def spells(readings: DataFrame, flag: Column) -> DataFrame:
     """Maximal runs of consecutive readings (per station, by instant then
     snapshot) for which `flag` holds, with first and last reading.
 
-    Gaps-and-islands: the difference between a reading's position among
-    all of the station's readings and its position among flagged ones is
-    constant within a run.
+    Runs are found within each month first, for readings with and without
+    the flag; of these few rows, neighbours with the same flag are one run
+    that goes on over the end of a month.
     """
-    order = _station_order()
-    flagged = readings.withColumn("_flag", flag).withColumn("_all", F.row_number().over(order))
-    runs = (flagged.where("_flag")
-            .withColumn("_run", F.col("_all") - F.row_number().over(order)))
-    first = F.min_by(F.struct("snapshot_id", "instant"), F.col("_all"))
-    return (runs.groupBy("station_id", "_run")
-            .agg(first.alias("first"), F.max_by(F.col("instant"), F.col("_all")).alias("end_time"),
-                 F.count(F.lit(1)).alias("n_readings"))
+    readings, within_month = _by_month(readings.withColumn("flag", flag))
+    monthly = (_numbered_runs(readings, within_month)
+               .groupBy("station_id", "month", "run", "flag")
+               .agg(F.min(F.struct("instant", "snapshot_id")).alias("first"), F.max("instant").alias("end_time"),
+                    F.count(F.lit(1)).alias("n_readings"))
+               .drop("run"))
+    whole = _numbered_runs(monthly, Window.partitionBy("station_id").orderBy("first"))
+    return (whole.where("flag").groupBy("station_id", "run")
+            .agg(F.min("first").alias("first"), F.max("end_time").alias("end_time"),
+                 F.sum("n_readings").alias("n_readings"))
             .select("station_id", F.col("first.snapshot_id").alias("start_snapshot"),
                     F.col("first.instant").alias("start_time"), "end_time", "n_readings"))
 

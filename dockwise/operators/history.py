@@ -1,8 +1,7 @@
 """Histories: how stations and forecasts change from one file to the next.
 
-Everything here is a grouped aggregate or a window partitioned by station
-(or forecast hour), so each key's history is processed by one task while
-all keys run in parallel.  "Latest" and "smallest" picks use `max_by` /
+Everything here is a grouped aggregate or a window.  Station histories are
+ordered by station and month, and only their turning points by station.  "Latest" and "smallest" picks use `max_by` /
 `min` over an ordering struct, which aggregate partially before the
 shuffle instead of sorting whole groups.
 """
@@ -44,9 +43,7 @@ def listing_candidates(info_docs: DataFrame) -> DataFrame:
     flat = flatten_info(readable.drop("snapshot_id"), fields=["station_id", *ATTRIBUTES])
     key = F.struct(*[F.struct(F.col(a).isNull().alias("missing"), F.col(a).alias("value"))
                      .alias(a) for a in ATTRIBUTES])
-    # Partitioned by station once: the pick, and the per-station windows
-    # over the listings, then need no further shuffle of the entries.
-    return (flat.where(F.col("station_id").isNotNull()).repartition("station_id")
+    return (flat.where(F.col("station_id").isNotNull())
             .groupBy("station_id", "snapshot_id").agg(F.min(key).alias("pick")))
 
 
@@ -57,39 +54,33 @@ def station_listings(candidates: DataFrame, instants: DataFrame) -> DataFrame:
         *[F.col(f"pick.{a}.value").alias(a) for a in ATTRIBUTES])
 
 
-def _listing_order() -> Window:
-    return Window.partitionBy("station_id").orderBy("instant", "snapshot_id")
+def _turning_points(listings: DataFrame) -> DataFrame:
+    """The listings that differ from the station's previous one (`old`, null
+    for its first).
+
+    There are few stations however long their history is, so listings are
+    compared month by month.  Only those that differ, and the first of each
+    month, are then compared over a station's whole history.
+    """
+    def differing(rows: DataFrame, *group: str) -> DataFrame:
+        now = F.struct(*ATTRIBUTES)
+        old = F.lag(now).over(Window.partitionBy(*group).orderBy("instant", "snapshot_id"))
+        return rows.withColumn("old", old).where(F.col("old").isNull() | ~_same(F.col("old"), now))
+    monthly = differing(listings.withColumn("month", F.date_trunc("month", "instant")), "station_id", "month")
+    return differing(monthly, "station_id")
 
 
 def attribute_changes(listings: DataFrame) -> DataFrame:
     """Every listing that differs from the station's previous listing."""
-    order = _listing_order()
-    prev = {a: F.lag(a).over(order) for a in ATTRIBUTES}
-    has_prev = F.lag("snapshot_id").over(order).isNotNull()
-    differs = ~(_same(prev["capacity"], F.col("capacity")) & _same(prev["name"], F.col("name"))
-                & _same(prev["lat"], F.col("lat")) & _same(prev["lon"], F.col("lon")))
-    flagged = listings.select(
+    return _turning_points(listings).where(F.col("old").isNotNull()).select(
         "station_id", "snapshot_id", F.col("instant").alias("changed_at"),
-        *[prev[a].alias(f"old_{a}") for a in ATTRIBUTES],
-        *[F.col(a).alias(f"new_{a}") for a in ATTRIBUTES],
-        (has_prev & differs).alias("_changed"))
-    return flagged.where("_changed").select(
-        "station_id", "snapshot_id", "changed_at",
-        *[c for a in ATTRIBUTES for c in (f"old_{a}", f"new_{a}")])
+        *[c for a in ATTRIBUTES for c in (F.col(f"old.{a}").alias(f"old_{a}"), F.col(a).alias(f"new_{a}"))])
 
 
 def station_versions(listings: DataFrame) -> DataFrame:
     """Versioned station dimension: consecutive equal listings form one
     version, valid from its first listing until the next version starts."""
-    order = _listing_order()
-    starts = listings.withColumn(
-        "_start",
-        F.lag("snapshot_id").over(order).isNull()
-        | ~(_same(F.lag("capacity").over(order), F.col("capacity"))
-            & _same(F.lag("name").over(order), F.col("name"))
-            & _same(F.lag("lat").over(order), F.col("lat"))
-            & _same(F.lag("lon").over(order), F.col("lon"))))
-    versions = starts.where("_start").select("station_id", F.col("instant").alias("valid_from"), *ATTRIBUTES)
+    versions = _turning_points(listings).select("station_id", F.col("instant").alias("valid_from"), *ATTRIBUTES)
     valid_to = F.lead("valid_from").over(Window.partitionBy("station_id").orderBy("valid_from"))
     return versions.select("station_id", "valid_from", valid_to.alias("valid_to"),
                            valid_to.isNull().alias("is_current"), *ATTRIBUTES)
