@@ -189,8 +189,9 @@ def drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     only, and on both with different sets of (bikes, docks) values."""
     common = (stored.select("snapshot_id").distinct()
               .join(fresh.select("snapshot_id").distinct(), "snapshot_id"))
-    s = _station_values(stored.join(common, "snapshot_id", "left_semi")).withColumnRenamed("vals", "s")
-    f = _station_values(fresh.join(common, "snapshot_id", "left_semi")).withColumnRenamed("vals", "f")
+    # Aggregated first, so that one row per station is filtered and not every stored copy.
+    s = _station_values(stored).join(common, "snapshot_id", "left_semi").withColumnRenamed("vals", "s")
+    f = _station_values(fresh).join(common, "snapshot_id", "left_semi").withColumnRenamed("vals", "f")
     both = s.join(f, ["snapshot_id", "station_id"], "full")
     per_snapshot = both.groupBy("snapshot_id").agg(
         F.count("s").alias("stations_stored"),

@@ -7,7 +7,8 @@ instant; predictions for later hours use only what was known at the hour
 being predicted from.
 
 Features of a station at hour H:
-* its value at H (mean free bikes, or whether it was empty);
+* its value at H and at H-1 (mean free bikes, or whether it was empty);
+* the temperature at H;
 * its typical value at H's and at H+1's hour of day, and overall, learned
   from the training hours only;
 * the network-wide typical value at those hours of day.
@@ -29,24 +30,29 @@ def _next() -> Column:
 
 
 def hourly_station_values(readings: DataFrame, value: Column, name: str) -> DataFrame:
-    """One row per (station_id, hour_match) with the aggregated `value`."""
+    """One row per (station_id, hour_match) with the aggregated `value` and
+    the mean `temperature`."""
     kept = readings.where(F.col("station_id").isNotNull() & F.col("hour_match").isNotNull()
                           & F.col("num_bikes_available").isNotNull())
-    return kept.groupBy("station_id", "hour_match").agg(value.alias(name))
+    return kept.groupBy("station_id", "hour_match").agg(value.alias(name), F.avg("temperature").alias("temperature"))
 
 
 def _pairs(hourly: DataFrame, name: str) -> DataFrame:
-    """(station, H) with the value at H and, when it exists, at H + 1."""
+    """(station, H) with the value at H and, when they exist, at H + 1 and H - 1."""
     nxt = hourly.select("station_id", (F.col("hour_match") - _next()).alias("hour_match"),
                         F.col(name).alias("next_value"))
-    return hourly.join(nxt, ["station_id", "hour_match"], "left").withColumnRenamed(name, "value")
+    earlier = hourly.select("station_id", (F.col("hour_match") + _next()).alias("hour_match"),
+                            F.col(name).alias("previous"))
+    keys = ["station_id", "hour_match"]
+    return hourly.join(nxt, keys, "left").join(earlier, keys, "left").withColumnRenamed(name, "value")
 
 
 def _profiles(train_hourly: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     hod = F.hour("hour_match").alias("hod")
     station_hod = train_hourly.groupBy("station_id", hod).agg(F.avg(name).alias("station_hod"))
     station_all = train_hourly.groupBy("station_id").agg(F.avg(name).alias("station_all"))
-    network_hod = train_hourly.groupBy(hod).agg(F.avg(name).alias("network_hod"))
+    network_hod = train_hourly.groupBy(hod).agg(F.avg(name).alias("network_hod"),
+                                                F.avg("temperature").alias("usual_temperature"))
     return station_hod, station_all, network_hod
 
 
@@ -58,16 +64,18 @@ def _features(pairs: DataFrame, profiles: tuple[DataFrame, DataFrame, DataFrame]
                  ["station_id", "next_hod"], "left")
            .join(station_all, "station_id", "left")
            .join(F.broadcast(network_hod), "hod", "left")
-           .join(F.broadcast(network_hod.withColumnRenamed("hod", "next_hod")
+           .join(F.broadcast(network_hod.drop("usual_temperature").withColumnRenamed("hod", "next_hod")
                              .withColumnRenamed("network_hod", "network_next_hod")), "next_hod", "left"))
     fallback = F.col("value")
     return out.select(
         "station_id", "hour_match", "value", "next_value",
+        F.coalesce("temperature", "usual_temperature", F.lit(0.0)).alias("temperature"),
         *[F.coalesce(F.col(c), fallback).alias(c) for c in
-          ["station_hod", "station_next_hod", "station_all", "network_hod", "network_next_hod"]])
+          ["previous", "station_hod", "station_next_hod", "station_all", "network_hod", "network_next_hod"]])
 
 
-FEATURES = ["value", "station_hod", "station_next_hod", "station_all", "network_hod", "network_next_hod"]
+FEATURES = ["value", "previous", "temperature", "station_hod", "station_next_hod", "station_all", "network_hod",
+            "network_next_hod"]
 
 
 def _split(hourly: DataFrame, name: str, cutoff: str):

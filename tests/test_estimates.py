@@ -48,6 +48,17 @@ def test_heavy_hitters_match_exact_counts(spark, request, scale):
     assert_same(E.approx_top_empty_stations(spark, tables), tables, E.APPROX_TOP_EMPTY_STATIONS_SQL)
 
 
+def test_heavy_hitters_are_found_among_many_stations(spark):
+    from dockwise.operators.approx import heavy_empty_stations
+
+    # Made up: two stations are often empty, 300 others once, one never.
+    rows = ([("often", 1, 0)] * 200 + [("at times", 1, 0)] * 6 + [(f"s{i}", 1, 0) for i in range(300)]
+            + [("closed", 0, 0)] * 50 + [("full", 1, 9)] * 50)
+    readings = spark.createDataFrame(rows, "station_id string, is_installed int, num_bikes_available int")
+    found = {r.station_id: r.est_empty for r in heavy_empty_stations(readings).collect()}
+    assert found == {"often": 200, "at times": 6}
+
+
 def test_next_hour_bikes_beats_persistence(spark, data_root):
     tables = f"{data_root}/sf0.1"
     rows = E.forecast_bikes_next_hour(spark, tables)

@@ -93,7 +93,8 @@ def test_matches_sql(spark, request, scale, name):
 def test_single_run_query_appends_latest_run(spark, small):
     rows = J.transform_single_run(spark, small)
     assert rows.columns == PROCESSED_COLUMNS
-    assert rows.select("snapshot_id").distinct().count() <= 1
+    assert rows.select("snapshot_id").distinct().count() == 1
+    assert rows.where("lat is not null and temperature is not null").count() > 0
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
