@@ -1,6 +1,6 @@
 """Command-line entry points, for a scheduler or spark-submit.
 
-    python -m dockwise ingest --responses PATH --out ROOT [--feeds all] [--now LABEL]
+    python -m dockwise ingest --responses PATH --out ROOT [--feeds all] [--now LABEL] [--strict]
     python -m dockwise transform --status-path P --info-path P --weather-path P --processed ROOT
     python -m dockwise incremental --raw ROOT --processed ROOT
     python -m dockwise stream --raw ROOT --processed ROOT --state ROOT
@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--out", required=True, help="root for raw/ and quarantine/")
     ingest.add_argument("--feeds", default="all", choices=sorted(FEED_CHOICES))
     ingest.add_argument("--now", help="label for fetches logged without one (default: current time)")
+    ingest.add_argument("--strict", action="store_true", help="store nothing if any fetch is rejected")
 
     transform = sub.add_parser("transform", help="enrich one run and append it unless stored")
     transform.add_argument("--status-path", required=True)
@@ -53,9 +54,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> str:
-    """Run one command; returns (and prints) a one-line summary."""
+    """Run one command; returns (and prints) a one-line summary.  `ingest`
+    first prints the path of each stored document, for the next step."""
     from dockwise.plans import incremental as jobs
-    from dockwise.plans.ingest_jobs import ingest_to
+    from dockwise.plans.ingest_jobs import ingest_to, stored_folders
     from dockwise.sources.processed import replace_processed, scan_processed
     from dockwise.sources.raw_zone import scan_raw
     from dockwise.streaming.jobs import incremental_stream
@@ -72,7 +74,9 @@ def main(argv: list[str] | None = None) -> str:
 
     if args.command == "ingest":
         logged = spark.read.schema(RESPONSES).parquet(args.responses)
-        out = ingest_to(spark, logged, args.out.rstrip("/"), args.feeds, args.now)
+        out = ingest_to(spark, logged, args.out.rstrip("/"), args.feeds, args.now, args.strict)
+        for row in stored_folders(out, args.out.rstrip("/")).toLocalIterator():
+            print(row.path)
         summary = f"validated {out.count()} fetches into {args.out}"
     elif args.command == "transform":
         written = jobs.transform_run(

@@ -22,19 +22,29 @@ def ingest(validated: DataFrame, raw_root: str, quarantine_root: str) -> None:
 
 
 def ingest_to(spark: SparkSession, logged: DataFrame, root: str, feeds: str = "all",
-              now: str | None = None) -> DataFrame:
+              now: str | None = None, strict: bool = False) -> DataFrame:
     """Validate `logged`, store the outcome under `root` (`raw/` and
     `quarantine/`) and return one row per input row.
 
     The validated rows are checkpointed first, so validation runs once and
-    completes before anything is written.
+    completes before anything is written.  With `strict`, any rejected row
+    is an error and nothing is written.
     """
     checkpoint_root(spark)
     validated = validate_responses(logged, feeds, now).checkpoint()
+    rejected = validated.where(F.col("error").isNotNull()).select("feed", "error").first() if strict else None
+    if rejected:
+        raise ValueError(f"a {rejected.feed} response was rejected: {rejected.error}")
     ingest(validated, f"{root}/raw", f"{root}/quarantine")
     return validated.select(*INGESTED_COLUMNS)
 
 
+def stored_folders(ingested: DataFrame, root: str) -> DataFrame:
+    """The folder (`path`) of each document that `ingest_to` stored under `root`."""
+    folder = F.regexp_replace("raw_key", r"/snapshot_([^/]*)\.json$", "/snapshot=$1")
+    return ingested.where(F.col("error").isNull()).select(F.concat(F.lit(f"{root}/"), folder).alias("path")).distinct()
+
+
 def ingest_responses(spark: SparkSession, tables_dir: str, feeds: str = "all",
                      now: str | None = None) -> DataFrame:
     """Validate every logged fetch and store it in a fresh raw zone."""

@@ -1,3 +1,5 @@
+import os
+
 from dockwise.cli import main
 from dockwise.sources.processed import scan_processed
 from tests.test_incremental import _store_golden
@@ -21,10 +23,12 @@ def test_incremental_and_backfill_over_a_raw_zone(spark, scratch):
                  "--state", f"{scratch}/state"]).endswith("holds 3 rows")
 
 
-def test_ingest_command(spark, scratch):
+def test_ingest_command(spark, scratch, capsys):
     import datetime as dt
     import json
 
+    import pytest
+
     from dockwise.schemas import RESPONSES
     from dockwise.sources.raw_zone import scan_raw
 
@@ -36,8 +40,12 @@ def test_ingest_command(spark, scratch):
         ("weather", "2024-08-01T13:00:00+00:00", 502, "bad gateway", dt.datetime(2024, 8, 1, 13, 1)),
     ], RESPONSES)
     logged.write.parquet(f"{scratch}/log")
+    with pytest.raises(ValueError, match="http_error"):
+        main(["ingest", "--responses", f"{scratch}/log", "--out", f"{scratch}/zone", "--strict"])
+    assert not os.path.exists(f"{scratch}/zone")
     assert main(["ingest", "--responses", f"{scratch}/log", "--out", f"{scratch}/zone"]) == \
         f"validated 2 fetches into {scratch}/zone"
-    stored = scan_raw(spark, f"{scratch}/zone/raw/weather", "weather").collect()
+    (path,) = [line for line in capsys.readouterr().out.splitlines() if line.startswith(scratch)]
+    stored = scan_raw(spark, path, "weather").collect()
     assert [r.hourly.temperature_2m for r in stored] == [[20.0]]
     assert spark.read.parquet(f"{scratch}/zone/quarantine").first().error == "http_error"
