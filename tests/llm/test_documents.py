@@ -154,6 +154,50 @@ def test_repeated_passages_are_found(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def has_similar_stretch(a, b, width):
+    """Whether any stretch of `a` with `width` runs or more is nearly one of `b`, by trying all."""
+    shared = np.zeros((len(a) + 1, len(b) + 1), int)
+    shared[1:, 1:] = (a[:, None] == b).cumsum(0).cumsum(1)
+    length = np.arange(len(b) + 1) - np.arange(len(b) + 1)[:, None]
+    for first in range(len(a) - width + 1):
+        for end in range(first + width, len(a) + 1):
+            rows = shared[end] - shared[first]
+            both = rows - rows[:, None]
+            if ((length > 0) & (both >= passages.SIMILARITY * (end - first + length - both) - 1e-9)).any():
+                return True
+    return False
+
+
+def test_similar_stretches_match_all_pairs():
+    rng = np.random.default_rng(10)
+    width = passages.PASSAGE_WORDS - passages.SHINGLE_WORDS + 1
+    outcomes = Counter()
+    for case in range(60):
+        words = [f"s{i}" for i in range(int(rng.integers(46, 70)))]
+        edited = list(words)
+        for _ in range(case % 4):
+            at = int(rng.integers(len(edited)))
+            edited[at:at + int(rng.integers(2))] = [f"n{at}"] * int(rng.integers(2))
+        a, b = (passages.text_hashes(" ".join([f"{x}{i}" for i in range(8)] + part + [f"{x}{i}" for i in range(8, 16)]))
+                for x, part in (("a", edited), ("b", words)))
+        found = list(passages.similar_stretches(a, b))
+        assert bool(found) == has_similar_stretch(a, b, width), case
+        for first, last, other_first, other_last, similarity in found:
+            mine, theirs = set(a[first:last + 1].tolist()), set(b[other_first:other_last + 1].tolist())
+            assert last - first + 1 >= width
+            assert similarity == len(mine & theirs) / len(mine | theirs) >= passages.SIMILARITY - 1e-9
+        outcomes[bool(found)] += 1
+    assert min(outcomes[True], outcomes[False]) > 3
+
+
+@pytest.mark.parametrize(("length", "changed"), [(60, [30]), (200, [40, 80, 120, 160])])
+def test_passages_with_changed_words_are_whole(length, changed):
+    words = [f"s{i}" for i in range(length)]
+    edited = ["new" if i in changed else word for i, word in enumerate(words)]
+    a, b = passages.text_hashes(" ".join(edited)), passages.text_hashes(" ".join(words))
+    assert [row[:4] for row in passages.similar_stretches(a, b)] == [(0, length - 5, 0, length - 5)]
+
+
 @pytest.mark.parametrize("function", [simhash.drop_near_duplicates, quality.clean_documents,
                                       lambda d: surrogates.replace_personal_data(d, b"k")])
 def test_empty_tables(spark, function):
