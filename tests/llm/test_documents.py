@@ -180,7 +180,7 @@ def test_similar_stretches_match_all_pairs():
             edited[at:at + int(rng.integers(2))] = [f"n{at}"] * int(rng.integers(2))
         a, b = (passages.text_hashes(" ".join([f"{x}{i}" for i in range(8)] + part + [f"{x}{i}" for i in range(8, 16)]))
                 for x, part in (("a", edited), ("b", words)))
-        found = list(passages.similar_stretches(a, b))
+        found = list(passages.similar_stretches(a, b, 0, 0))
         assert bool(found) == has_similar_stretch(a, b, width), case
         for first, last, other_first, other_last, similarity in found:
             mine, theirs = set(a[first:last + 1].tolist()), set(b[other_first:other_last + 1].tolist())
@@ -195,7 +195,17 @@ def test_passages_with_changed_words_are_whole(length, changed):
     words = [f"s{i}" for i in range(length)]
     edited = ["new" if i in changed else word for i, word in enumerate(words)]
     a, b = passages.text_hashes(" ".join(edited)), passages.text_hashes(" ".join(words))
-    assert [row[:4] for row in passages.similar_stretches(a, b)] == [(0, length - 5, 0, length - 5)]
+    assert [row[:4] for row in passages.similar_stretches(a, b, 0, 0)] == [(0, length - 5, 0, length - 5)]
+
+
+def test_passages_whose_words_also_stand_elsewhere_are_found():
+    words = [f"s{i}" for i in range(60)]
+    runs = [words[start:start + 7] for start in (0, 20, 30, 50)]
+    before = [word for i, run in enumerate(runs) for word in [*run, *(f"b{i}.{k}" for k in range(9))]]
+    a = passages.text_hashes(" ".join(words))
+    for other, shift in ((before + words, -len(before)), (words + before, 0), (before + words + before, -len(before))):
+        found = list(passages.similar_stretches(a, passages.text_hashes(" ".join(other)), shift, shift))
+        assert found == [(0, 55, -shift, 55 - shift, 1.0)]
 
 
 @pytest.mark.parametrize("function", [simhash.drop_near_duplicates, quality.clean_documents,
