@@ -1,7 +1,8 @@
 """Documents that contain benchmark passages, exactly or with small edits.
 
-Benchmark texts are cut into pieces of `PIECE` characters (shorter texts
-are one piece).  By the q-gram lemma, a place in a document that equals a
+Benchmark texts are cut into pieces of `PIECE` characters that start every
+`PIECE_STEP` characters (shorter texts are one piece), so an excerpt of at
+least `PIECE + PIECE_STEP - 1` characters holds a whole piece.  By the q-gram lemma, a place in a document that equals a
 piece up to `e` edits keeps all but `Q * e` of its q-grams, and their
 diagonals (place in the document less place in the piece) lie within `e` of
 each other.  So shared q-grams are counted in overlapping diagonal bands,
@@ -30,9 +31,11 @@ from dockwise.llm.tables import corpus_table, documents
 Q = 12
 STEP = 4
 PIECE = 100
+PIECE_STEP = 25
 EDITS_PER_PIECE = 6
-# Characters of benchmark text that one scan of the documents looks for.
-BLOCK_CHARS = 20_000_000
+# Characters of benchmark text that one scan of the documents looks for; each
+# is in PIECE / PIECE_STEP pieces of the index.
+BLOCK_CHARS = 5_000_000
 
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(1, Q + 1)], np.uint64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -95,7 +98,7 @@ def index_pieces(texts: list[tuple], piece: int = PIECE, edits: int = EDITS_PER_
         if len(chars) < 2 * Q:
             continue
         last = max(0, len(chars) - piece)
-        for at in [*range(0, last, piece), last]:
+        for at in [*range(0, last, PIECE_STEP), last]:
             items.append(item)
             pieces.append(chars[at:at + piece])
     lengths = np.array([len(p) for p in pieces], np.int64)

@@ -89,6 +89,16 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == 6
 
 
+def test_excerpts_from_any_place_are_found():
+    rng = np.random.default_rng(11)
+    item, around = ("".join(rng.choice(list("abcdefghij"), n)) for n in (433, 300))
+    index = decontamination.index_pieces([(1, item)])
+    length = decontamination.PIECE + decontamination.PIECE_STEP - 1
+    for start in range(len(item) - length + 1):
+        text = around[:150 + start % 7] + item[start:start + length] + around[160:]
+        assert 1 in decontamination.find_pieces(text, index), start
+
+
 def test_fewest_edits_matches_the_full_table():
     rng = np.random.default_rng(8)
     for _ in range(60):
