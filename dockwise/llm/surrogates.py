@@ -4,7 +4,9 @@ Each detected value gets a surrogate derived from it with a secret key: the
 same value has the same surrogate in every document, and two values never
 share one.  Surrogates keep the type and form: digits stay digits, letters
 stay letters of the same script and case, addresses stay valid, and names
-after a form of address keep its gender.
+after a form of address keep its gender.  Letters of scripts without an
+alphabet here become Latin ones, and where a form has too few values,
+surrogates get longer.  A masked value, one sign repeated, stays as it is.
 
 Detected are e-mail and IP addresses, phone and card numbers, quoted
 secrets, and names after a form of address.  A null text stays null, texts
@@ -39,6 +41,12 @@ _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTU
               "àâäéèêëîïíìñóòôöúùûüç", "ÀÂÄÉÈÊËÎÏÍÌÑÓÒÔÖÚÙÛÜÇ",
               "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
               "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+# Alphabets for letters and digits that are in none, later rows first.
+_OTHERS = ((r"[\p{L}\p{N}]", 1), (r"\p{Lu}", 2), (r"[\p{IsCyrillic}&&\p{L}]", 5), (r"[\p{IsCyrillic}&&\p{Lu}]", 6),
+           (r"[\p{IsGreek}&&\p{L}]", 7), (r"[\p{IsGreek}&&\p{Lu}]", 8))
+_MASKED = r"^([^\p{L}\p{N}])\1*$"
+# After so many attempts each, a surrogate gets one more character.
+_ATTEMPTS_PER_LENGTH = 4
 # Endings that mark a given name's gender, by script.
 _ENDINGS = {("latin", "f"): "ina", ("latin", "m"): "ero", ("cyrillic", "f"): "ина", ("cyrillic", "m"): "ов",
             ("greek", "f"): "ίνα", ("greek", "m"): "ος"}
@@ -57,14 +65,19 @@ def _number(digest: Column, at: Column) -> Column:
 
 
 def _same_shape(value: Column, digests: Column) -> Column:
-    """Every letter and digit replaced by another of its alphabet."""
+    """Every letter and digit replaced by another of its alphabet; in a value
+    without any, every character by a letter."""
+    signs_only = ~value.rlike(r"[\p{L}\p{N}]")
+
     def one(char: Column, i: Column) -> Column:
         number = _number(F.get(digests, F.floor(i / 16) % F.size(digests)), i % 16)
-        out = char
+        alphabet = F.when(signs_only, _ALPHABETS[1])
+        for pattern, row in _OTHERS:
+            alphabet = F.when(char.rlike(pattern), _ALPHABETS[row]).otherwise(alphabet)
         for letters in _ALPHABETS:
-            out = F.when(F.instr(F.lit(letters), char) > 0,
-                         F.substring(F.lit(letters), 1 + number % len(letters), F.lit(1))).otherwise(out)
-        return out
+            alphabet = F.when(F.instr(F.lit(letters), char) > 0, letters).otherwise(alphabet)
+        pick = F.transform(F.array(alphabet), lambda x: F.substring(x, 1 + number % F.length(x), F.lit(1)))
+        return F.coalesce(F.get(pick, F.lit(0)), char)
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
@@ -72,7 +85,11 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: bytes) -> Colum
     """An invented value of the same kind and form."""
     digests = F.array(*(keyed_digest(F.concat_ws("\x1f", F.lit(str(block)), attempt.cast("string"), value), key)
                         for block in range(4)))
-    bound = F.transform(F.array(digests), lambda d: _by_kind(value, kind, d))
+    more = F.floor(attempt / _ATTEMPTS_PER_LENGTH).cast("int")
+    name = F.when(kind == "email", F.substring_index(value, "@", 1)).otherwise(value)
+    longer = F.concat(name, F.repeat(F.substring(name, -1, 1), more), F.substring(
+        value, F.length(name) + 1, F.length(value)))
+    bound = F.transform(F.array(digests), lambda d: _by_kind(longer, kind, d))
     return F.element_at(bound, 1)
 
 
@@ -134,7 +151,8 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
         invented = surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)
         return rows.select("value", "kind", "attempt", invented.alias("surrogate"))
 
-    given = stored(derived(values.select("value", "kind", F.lit(0).alias("attempt"))), "surrogates")
+    masked = F.col("value").rlike(_MASKED)
+    given = stored(derived(values.filter(~masked).select("value", "kind", F.lit(0).alias("attempt"))), "surrogates")
     while True:
         owners = given.groupBy("surrogate").agg(F.min("value").alias("owner"))
         real = given.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
@@ -142,7 +160,7 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
             "value", "kind", "attempt", "surrogate",
             (F.col("real").isNotNull() | (F.col("owner") != F.col("value"))).alias("clash")), "surrogates")
         if checked.filter("clash").isEmpty():
-            return checked.select("value", "surrogate")
+            return checked.select("value", "surrogate").union(values.filter(masked).select("value", "value"))
         again = derived(checked.filter("clash").withColumn("attempt", F.col("attempt") + 1))
         given = stored(checked.filter("not clash").select(*again.columns).union(again), "surrogates")
 

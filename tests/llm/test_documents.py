@@ -137,6 +137,17 @@ def test_clashing_surrogates_are_derived_anew(spark):
     assert not {r.surrogate for r in rows} & {r.value for r in rows}
 
 
+def test_every_value_gets_a_surrogate(spark):
+    """All values here are made up for the test."""
+    secrets = ["********", "!?!?!?!?", "密码密码密码密码", "Արմեն"]
+    names = [(a + b, "surname") for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
+    values = spark.createDataFrame([(s, "secret") for s in secrets] + names, "value string, kind string")
+    given = {r.value: r.surrogate for r in surrogates.assign_surrogates(values, b"k").collect()}
+    assert len(given) == len(set(given.values())) == len(secrets) + len(names)
+    assert [value for value, surrogate in given.items() if value == surrogate] == ["********"]
+    assert not set("".join(secrets[1:])) & set(given[secrets[1]] + given[secrets[2]] + given[secrets[3]])
+
+
 def test_compact_windows_match_their_definition():
     rng = np.random.default_rng(3)
     for _ in range(100):
