@@ -28,14 +28,19 @@ _MALE = "Mr|Monsieur|Herr|Sr|Señor|Signor|Господин|господин|Κ
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=\b(?:token|secret|password|passwd|api_key|apikey|key) ?[=:] ?[\"'])[^\"'\s]{8,200}",
+    "secret": r"(?<=\b(?:token|secret|password|passwd|api_key|apikey|key) ?[=:] ?[\"'])[^\"'\s]{8,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w.]*\d)",
     "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)",
+    "phone": r"(?<![\w.])(?:\+\d(?:[ .-]?\d){7,14}|0[1-9](?:[ .-]\d{2}){4}"
+             r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?!\w)",
     "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = "(" + "|".join(f"(?:{pattern})" for pattern in _KINDS.values()) + ")"
 
+# Country codes that start with 1 or 7 count as one digit, others as two where
+# the number goes on without a break.
+_COUNTRY = r"^\+(?:[17]|\d{2,3}(?!\d)|\d{2})"
+
 # Letters by script and case; a letter is replaced by one of its own row.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
               "àâäéèêëîïíìñóòôöúùûüç", "ÀÂÄÉÈÊËÎÏÍÌÑÓÒÔÖÚÙÛÜÇ",
@@ -101,6 +106,7 @@ def _by_kind(value: Column, kind: Column, digests: Column) -> Column:
     domain = F.concat(F.lit("@mail"), (1 + _number(first, F.lit(15)) % 9).cast("string"), F.lit(".example.com"))
     script = (F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek")
               .otherwise("latin"))
+    country = F.regexp_extract(value, _COUNTRY, 0)
     named = F.concat(shaped, F.lit(""))
     for (written, gender), ending in _ENDINGS.items():
         named = F.when((script == written) & (kind == f"given_{gender}"),
@@ -110,8 +116,7 @@ def _by_kind(value: Column, kind: Column, digests: Column) -> Column:
             .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), hexadecimal)
             .when(kind.startswith("given") | (kind == "surname"), named)
             .when((kind == "phone") & value.startswith("+"),
-                  F.concat(F.regexp_extract(value, r"^\+\d{1,3}", 0),
-                           F.regexp_replace(shaped, r"^\+\d{1,3}", "")))
+                  F.concat(country, F.substring(shaped, F.length(country) + 1, F.length(shaped))))
             .otherwise(shaped))
 
 

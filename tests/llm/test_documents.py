@@ -137,6 +137,19 @@ def test_clashing_surrogates_are_derived_anew(spark):
     assert not {r.surrogate for r in rows} & {r.value for r in rows}
 
 
+def test_personal_data_is_replaced_whole(spark):
+    """All numbers and secrets here are made up for the test."""
+    phones = ["+1 (415) 555-2671", "+14155552671", "+33 6 12 34 56 78", "06 12 34 56 78", "+49 (030) 555-1234"]
+    secret = "eyJ" + "aB3_-x." * 60
+    docs = table(spark, [f"Call {phone}, please." for phone in phones] + [f'token = "{secret}"'])
+    texts = [r.text for r in surrogates.replace_personal_data(docs, b"k").orderBy("doc_id").collect()]
+    for phone, text in zip(phones, texts, strict=False):
+        form = re.sub(r"\d", "#", phone)
+        assert re.sub(r"\d", "#", text) == f"Call {form}, please." and phone[-8:] not in text
+    assert len(texts[-1]) == len(secret) + 10
+    assert not any(secret[at:at + 14] in texts[-1] for at in range(len(secret) - 13))
+
+
 def test_every_value_gets_a_surrogate(spark):
     """All values here are made up for the test."""
     secrets = ["********", "!?!?!?!?", "密码密码密码密码", "Արմեն"]
