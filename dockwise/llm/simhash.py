@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.llm.components import smallest_reachable
-from dockwise.llm.tables import documents, stored
+from dockwise.llm.tables import documents, nested, stored
 from dockwise.llm.texts import shingle_hashes
 
 SHINGLE_WORDS = 3
@@ -126,9 +126,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest `doc_id` of each group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest `doc_id` of each group.
+
+    Rows with a repeated or null `doc_id` are documents of their own; a null
+    one is kept only if its group has no other.
+    """
+    rows = stored(nested(docs).select("row", F.monotonically_increasing_id().alias("number")), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    ids = rows.select("number", F.col("row.doc_id").alias("id"))
+    kept = groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "number")).alias("first")).select("first.number")
+    return rows.join(kept, "number", "left_semi").select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,15 @@ def test_large_buckets_give_the_same_groups(spark):
     assert nodes[1] == nodes[1000]
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(60)) for x in "abcd"]
+    rows = [(5, texts[0]), (5, texts[0]), (None, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]),
+            (None, texts[3]), (9, texts[1])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=lambda r: r[1]) == [
+        (5, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3])]
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = np.random.default_rng(7)
     def prose(n):
