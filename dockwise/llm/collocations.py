@@ -67,11 +67,10 @@ def _pair_hashes(block: Block, at: np.ndarray) -> np.ndarray:
 
 def _added(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Equal hashes once, in order, with the sums of their counts."""
-    both = np.concatenate(hashes)
-    order = np.argsort(both)
-    both = both[order]
-    first = np.flatnonzero(np.diff(both, prepend=~both[:1]) != 0)
-    return both[first], np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else np.zeros(0, np.int64)
+    found, group = np.unique(np.concatenate(hashes), return_inverse=True)
+    sums = np.zeros(len(found), np.int64)
+    np.add.at(sums, group, np.concatenate(counts))
+    return found, sums
 
 
 def frequent_runs(docs: DataFrame, min_count: int) -> Broadcast:
@@ -86,14 +85,15 @@ def frequent_runs(docs: DataFrame, min_count: int) -> Broadcast:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in _blocks(batches):
-            hashes, counts = np.unique(np.concatenate([block.hashes[block.runs(1)], _pair_hashes(block, block.runs(2))]),
-                                       return_counts=True)
+            runs = np.concatenate([block.hashes[block.runs(1)], _pair_hashes(block, block.runs(2))])
+            hashes, counts = np.unique(runs, return_counts=True)
             part = _place(hashes) // width
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             slices = [slice(a, b) for a, b in pairwise([*starts, len(part)])]
             yield pa.RecordBatch.from_arrays([
                 pa.array(part[starts]), pa.array([hashes[s].tobytes() for s in slices], pa.binary()),
-                pa.array([counts[s].astype(np.int64).tobytes() for s in slices], pa.binary())], names=["part", "hashes", "counts"])
+                pa.array([counts[s].astype(np.int64).tobytes() for s in slices], pa.binary())],
+                names=["part", "hashes", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -105,9 +105,11 @@ def frequent_runs(docs: DataFrame, min_count: int) -> Broadcast:
         sums, counts = _added(hashes, counts)
         bits = np.zeros(width, bool)
         bits[_place(sums[counts >= min_count]) % width] = True
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits).tobytes()])], names=["part", "bits"])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits).tobytes()])],
+                                         names=["part", "bits"])
 
-    found = docs.mapInArrow(count, "part long, hashes binary, counts binary").groupBy("part").applyInArrow(add, "part long, bits binary")
+    found = docs.mapInArrow(count, "part long, hashes binary, counts binary").groupBy("part").applyInArrow(
+        add, "part long, bits binary")
     bitmap = np.zeros((parts, width // 8), np.uint8)
     for row in found.collect():
         bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
@@ -179,7 +181,9 @@ def _scored_pairs(counts: DataFrame, min_count: int) -> DataFrame:
     """Frequent two-word phrases (`first`, `second`) with the counts of both words."""
     counts = counts.filter(F.col("n") >= min_count)
     words = counts.filter("prefix = ''")
-    return (counts.filter("prefix <> '' and prefix not like '% %'").select("lang", F.col("prefix").alias("first"), F.col("word").alias("second"), F.col("n").alias("a"))
+    pairs = counts.filter("prefix <> '' and prefix not like '% %'").select(
+        "lang", F.col("prefix").alias("first"), F.col("word").alias("second"), F.col("n").alias("a"))
+    return (pairs
             .join(words.select("lang", F.col("word").alias("first"), F.col("n").alias("l")), ["lang", "first"])
             .join(words.select("lang", F.col("word").alias("second"), F.col("n").alias("r")), ["lang", "second"])
             .select("lang", "first", "second", "a", "l", "r", _score("a", "l", "r").alias("score")))
@@ -210,25 +214,29 @@ def scored_phrases(docs: DataFrame, min_count: int = MIN_COUNT, subsumed_percent
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     stripes = _merged(count_stripes(docs, frequent_runs(docs, min_count)))
     counts = stored(stripes.filter((F.col("n") >= min_count) | F.col("prefix").isNull()), "stripes")
-    totals = counts.filter("prefix is null").select("lang", "n")
+    totals = counts.filter("prefix is null").select("lang", "n")  # one row for each language
     pairs = stored(_scored_pairs(counts, min_count), "pairs")
     triples = counts.filter("prefix like '% %'").select(
         "lang", F.substring_index("prefix", " ", 1).alias("first"), F.substring_index("prefix", " ", -1).alias("second"),
         F.col("word").alias("third"), F.col("n").alias("a"))
-    longest = triples.select("lang", "a", F.explode(F.array(
-        F.struct("first", "second"), F.struct(F.col("second").alias("first"), F.col("third").alias("second")))).alias("part"))
+    parts = F.array(F.struct("first", "second"), F.struct(F.col("second").alias("first"), F.col("third").alias("second")))
+    longest = triples.select("lang", "a", F.explode(parts).alias("part"))
     longest = longest.groupBy("lang", "part.first", "part.second").agg(F.max("a").alias("longer"))
     free = pairs.join(longest, ["lang", "first", "second"], "left").filter(
         100 * F.coalesce("longer", F.lit(0)) < subsumed_percent * F.col("a"))
     free = free.select("lang", F.concat_ws(" ", "first", "second").alias("phrase"), "a", "l", "r", "score")
-    return free.unionByName(_scored_triples(triples, pairs)).join(totals, "lang").select(
+    return free.unionByName(_scored_triples(triples, pairs)).join(F.broadcast(totals), "lang").select(
         "lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def top_phrases(phrases: DataFrame, top: int = TOP) -> DataFrame:
-    """The first `top` phrases of each language by score, with their `rank`."""
+    """The first `top` phrases of each language by score, with their `rank`.
+
+    Every sixteenth of a language is cut to its first `top` phrases before
+    one task ranks them all.
+    """
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    share = F.pmod(F.xxhash64("phrase"), F.lit(64))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(16))
     some = phrases.withColumn("place", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)))
     ranked = some.filter(F.col("place") <= top).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))

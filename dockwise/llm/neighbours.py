@@ -213,7 +213,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, projectio
     blocks = max(1, -(-queries // QUERY_BLOCK))
     shares = max(-(-total // SHARE), -(-2 * spark.sparkContext.defaultParallelism // blocks))
     # Of several queries with one id, the smallest vector asks.
-    asked = rows.filter(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
+    asked = rows.filter(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
         "share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).withColumn("kind", F.lit(0))
     stock = rows.withColumn("share", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(shares))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("kind", F.lit(1))

@@ -41,7 +41,8 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 class Block:
     """Consecutive words: `hashes`, the `pieces` they stand in, and how many at the start were `seen` before."""
 
-    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, pieces: np.ndarray, seen: int):
+    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, pieces: np.ndarray,
+                 seen: int) -> None:
         self.data, self.starts, self.ends = data, starts, ends
         self.hashes, self.pieces, self.seen = hashes, pieces, seen
 
@@ -101,8 +102,8 @@ class WordRuns:
         """All words since the last block."""
         shifts = np.cumsum([0] + [len(p[0]) for p in self.parts])
         data = b"".join(p[0] for p in self.parts)
-        starts, ends = (np.concatenate([p[i] + shift for p, shift in zip(self.parts, shifts, strict=False)] or [np.zeros(0, np.int64)])
-                        for i in (1, 2))
+        shifted = [(p[1] + shift, p[2] + shift) for p, shift in zip(self.parts, shifts, strict=False)]
+        starts, ends = (np.concatenate([s[i] for s in shifted] or [np.zeros(0, np.int64)]) for i in (0, 1))
         hashes, pieces = (np.concatenate([p[i] for p in self.parts] or [np.zeros(0, kind)])
                           for i, kind in ((3, np.uint64), (4, np.int64)))
         block = Block(data, starts, ends, hashes, pieces, self.seen)
@@ -110,5 +111,6 @@ class WordRuns:
         self.parts, self.size, self.seen = [], 0, len(starts) - kept
         if self.seen:
             first = int(starts[kept])
-            self.parts.append((data[first:int(ends[-1])], starts[kept:] - first, ends[kept:] - first, hashes[kept:], pieces[kept:]))
+            self.parts.append((data[first:int(ends[-1])], starts[kept:] - first, ends[kept:] - first, hashes[kept:],
+                               pieces[kept:]))
         return block
