@@ -48,6 +48,12 @@ def file_id(p: str, x: str | None) -> str:
     return f"coalesce({path_id(p)}, {label_id(x)})" if x else path_id(p)
 
 
+def distance_m(a: str, b: str) -> str:
+    """Great-circle distance between the locations of two table aliases."""
+    return (f"(2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians({b}.lat - {a}.lat) / 2), 2) "
+            f"+ cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)))))")
+
+
 # The weather-code table as an inline VALUES list.
 def codes_table() -> str:
     from dockwise.functions.weather_codes import WEATHER_CODES

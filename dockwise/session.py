@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Broadcasts are decided from measured sizes only: the planner's static
 # estimate of a side is taken before an explode multiplies its rows, so a
@@ -105,3 +105,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Unlike `checkpoint()`, this also ends what the planner knows about the
+    rows, which grows with every step of a loop.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
