@@ -1,10 +1,14 @@
 """Command-line entry points, for a scheduler or spark-submit.
 
     python -m dockwise ingest --responses PATH --out ROOT [--feeds all] [--now LABEL] [--strict]
+    python -m dockwise run --responses PATH --out ROOT --processed ROOT [--strict]
     python -m dockwise transform --status-path P --info-path P --weather-path P --processed ROOT
     python -m dockwise incremental --raw ROOT --processed ROOT
     python -m dockwise stream --raw ROOT --processed ROOT --state ROOT
     python -m dockwise backfill --raw ROOT --out ROOT
+    python -m dockwise dedupe --processed ROOT
+    python -m dockwise compact --processed ROOT
+    python -m dockwise repair --raw ROOT --processed ROOT
 
 `--raw` is a raw zone with one folder per feed (`status/`, `info/`,
 `weather/`) of stored JSON documents, in either file layout.  Paths may be
@@ -32,6 +36,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--now", help="label for fetches logged without one (default: current time)")
     ingest.add_argument("--strict", action="store_true", help="store nothing if any fetch is rejected")
 
+    run = sub.add_parser("run", help="the whole scheduled run: store logged fetches and append their new runs")
+    run.add_argument("--responses", required=True, help="Parquet table of logged fetches")
+    run.add_argument("--out", required=True, help="root for raw/ and quarantine/")
+    run.add_argument("--processed", required=True, help="processed table root")
+    run.add_argument("--strict", action="store_true", help="store nothing if any fetch is rejected")
+
     transform = sub.add_parser("transform", help="enrich one run and append it unless stored")
     transform.add_argument("--status-path", required=True)
     transform.add_argument("--info-path", required=True)
@@ -50,6 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill = sub.add_parser("backfill", help="rebuild the processed table from the raw zone")
     backfill.add_argument("--raw", required=True)
     backfill.add_argument("--out", required=True)
+
+    repair = sub.add_parser("repair", help="append the station rows that stored snapshots lost")
+    repair.add_argument("--raw", required=True)
+    repair.add_argument("--processed", required=True)
+    for name, what in (("dedupe", "without repeated rows"), ("compact", "into few files per hour")):
+        sub.add_parser(name, help=f"rewrite the processed table {what}").add_argument("--processed", required=True)
     return parser
 
 
@@ -57,7 +73,7 @@ def main(argv: list[str] | None = None) -> str:
     """Run one command; returns (and prints) a one-line summary.  `ingest`
     first prints the path of each stored document, for the next step."""
     from dockwise.plans import incremental as jobs
-    from dockwise.plans.ingest_jobs import ingest_to, stored_folders
+    from dockwise.plans.ingest_jobs import ingest_to, run_pipeline, stored_folders
     from dockwise.sources.processed import replace_processed, scan_processed
     from dockwise.sources.raw_zone import scan_raw
     from dockwise.streaming.jobs import incremental_stream
@@ -78,6 +94,10 @@ def main(argv: list[str] | None = None) -> str:
         for row in stored_folders(out, args.out.rstrip("/")).toLocalIterator():
             print(row.path)
         summary = f"validated {out.count()} fetches into {args.out}"
+    elif args.command == "run":
+        written = run_pipeline(spark, spark.read.schema(RESPONSES).parquet(args.responses), args.out.rstrip("/"),
+                               scan_processed(spark, args.processed), args.processed, args.strict)
+        summary = f"appended {written.count()} rows to {args.processed}"
     elif args.command == "transform":
         written = jobs.transform_run(
             spark, scan_raw(spark, args.status_path, "status"), scan_raw(spark, args.info_path, "info"),
@@ -93,11 +113,19 @@ def main(argv: list[str] | None = None) -> str:
         table = incremental_stream(spark, streams, [args.processed], args.processed,
                                    f"{state}/pending", f"{state}/checkpoint")
         summary = f"processed table holds {table.count()} rows"
+    elif args.command == "repair":
+        written = jobs.repair_runs(spark, raw("status"), raw("info"), raw("weather"),
+                                   scan_processed(spark, args.processed), args.processed)
+        summary = f"appended {written.count()} lost rows to {args.processed}"
     else:
-        fresh = f"{args.out.rstrip('/')}-rebuilt-{uuid.uuid4().hex}"
-        jobs.backfill(spark, raw("status"), raw("info"), raw("weather"), fresh)
-        replace_processed(spark, fresh, args.out)
-        table = scan_processed(spark, args.out)
-        summary = f"rebuilt {args.out} with {table.count()} rows"
+        root = (args.out if args.command == "backfill" else args.processed).rstrip("/")
+        fresh = f"{root}-rebuilt-{uuid.uuid4().hex}"
+        if args.command == "backfill":
+            jobs.backfill(spark, raw("status"), raw("info"), raw("weather"), fresh)
+        else:
+            rewrite = jobs.dedupe if args.command == "dedupe" else jobs.compact
+            rewrite(spark, scan_processed(spark, root), fresh)
+        replace_processed(spark, fresh, root)
+        summary = f"rebuilt {root} with {scan_processed(spark, root).count()} rows"
     print(summary)
     return summary

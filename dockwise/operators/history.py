@@ -1,9 +1,9 @@
 """Histories: how stations and forecasts change from one file to the next.
 
 Everything here is a grouped aggregate or a window.  Station histories are
-ordered by station and month, and only their turning points by station.  "Latest" and "smallest" picks use `max_by` /
-`min` over an ordering struct, which aggregate partially before the
-shuffle instead of sorting whole groups.
+ordered by station and month, and only their turning points by station.
+"Latest" and "smallest" picks use `max_by` / `min` over an ordering struct,
+which aggregate partially before the shuffle instead of sorting whole groups.
 """
 
 from __future__ import annotations
@@ -103,16 +103,35 @@ def merge_station_history(candidates: DataFrame, instants: DataFrame, new_info_d
     return merged_candidates, merged_instants, dimension
 
 
-def latest_locations(info_docs: DataFrame) -> DataFrame:
-    """Each station's location: its first entry (array order) in the info
-    file that arrived last among those listing it (ties: larger path).
-    Stations whose picked location lacks lat or lon are left out."""
-    flat = (flatten_info(info_docs, with_position=True, fields=["station_id", "lat", "lon"])
+def latest_listings(info_docs: DataFrame, fields: list[str]) -> DataFrame:
+    """`fields` of each station's latest listing: its first entry (array
+    order) in the info file that arrived last among those listing it (ties:
+    larger path)."""
+    flat = (flatten_info(info_docs, with_position=True, fields=["station_id", *fields])
             .where(F.col("station_id").isNotNull()))
     order = F.struct(F.col("file_modification_time"), F.col("file_path"), (-F.col("position")).alias("p"))
-    picked = flat.groupBy("station_id").agg(F.max_by(F.struct("lat", "lon"), order).alias("loc"))
-    return (picked.select("station_id", "loc.lat", "loc.lon")
-            .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    picked = flat.groupBy("station_id").agg(F.max_by(F.struct(*fields), order).alias("entry"))
+    return picked.select("station_id", "entry.*")
+
+
+def latest_locations(info_docs: DataFrame) -> DataFrame:
+    """Each station's location in its latest listing; stations that lack lat
+    or lon there are left out."""
+    return latest_listings(info_docs, ["lat", "lon"]).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def station_board(state: DataFrame, listings: DataFrame, forecasts: DataFrame, zone: str = "Europe/Paris") -> DataFrame:
+    """One row per reporting station: its latest state, its latest listing
+    and the freshest forecast for the local hour of its state.
+
+    Takes the results of `state_rows`, `latest_listings` and `latest_forecasts`.
+    """
+    hour = F.date_format(F.from_utc_timestamp(label_instant(F.col("collected_at")), zone), "yyyy-MM-dd'T'HH:00")
+    rows = state.withColumn("weather_time", hour).join(listings, "station_id", "left").join(
+        forecasts.select("weather_time", "temperature", "weather_description"), "weather_time", "left")
+    return rows.select("station_id", "name", "capacity", "lat", "lon", "collected_at", "num_bikes_available",
+                       "num_docks_available", "is_installed", "is_renting", "is_returning", "weather_time",
+                       "temperature", "weather_description")
 
 
 # -- station availability state --------------------------------------------

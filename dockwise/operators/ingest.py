@@ -134,8 +134,8 @@ def validate_responses(responses: DataFrame, feeds: str = "all", now: str | None
     """Classify and wrap logged responses: route, decode, check, wrap.
 
     Output: feed, collected_at (canonical), fetched_at, error, raw_key,
-    document, plus `label_text` (the label as logged) and the partition
-    fields and snapshot id used to store accepted documents.
+    document, plus `body` and `label_text` (the label as logged) and the
+    partition fields and snapshot id used to store accepted documents.
     """
     wrapped = wrap_snapshots(check_payloads(decode_responses(route_feeds(responses, feeds), now)))
     accepted = F.col("error").isNull()
@@ -143,7 +143,7 @@ def validate_responses(responses: DataFrame, feeds: str = "all", now: str | None
     return wrapped.select(
         "feed", F.col("label").alias("collected_at"), "fetched_at", "error",
         F.when(accepted, raw_key(F.col("feed"), F.col("label"))).alias("raw_key"),
-        "document",
+        "document", "body",
         F.col("collected_at").alias("label_text"),
         *[F.when(accepted, value).alias(name) for name, value in parts.items()],
         F.when(accepted, label_snapshot_id(F.col("label"))).alias("snapshot"),

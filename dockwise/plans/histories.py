@@ -9,6 +9,8 @@ from dockwise.operators import history as H
 from dockwise.operators.enrich import enrich_snapshots
 from dockwise.plans import duck
 from dockwise.plans.common import docs, processed, raw_zone
+from dockwise.session import new_work_dir
+from dockwise.sources.published import publish, read_published
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +44,20 @@ def latest_forecast_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.latest_forecasts(docs(spark, tables_dir, "weather"))
 
 
+def publish_station_board(spark: SparkSession, status: DataFrame, info: DataFrame, weather: DataFrame,
+                          root: str) -> DataFrame:
+    """Publish the availability of every station, for a service to read, and return it."""
+    board = H.station_board(H.state_rows(H.latest_state(H.state_candidates(status))),
+                            H.latest_listings(info, ["name", "capacity", "lat", "lon"]), H.latest_forecasts(weather))
+    publish(board, root)
+    return read_published(spark, root)
+
+
+def station_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published board of all stations: latest bikes and docks, place and current weather."""
+    return publish_station_board(spark, *raw_zone(spark, tables_dir), new_work_dir(spark, "board"))
+
+
 def raw_processed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored snapshots compared with a fresh enrichment of their raw files."""
     return H.drift(processed(spark, tables_dir), enrich_snapshots(*raw_zone(spark, tables_dir)))
@@ -145,3 +161,15 @@ SELECT c.snapshot_id, coalesce(count(sv), 0)::BIGINT AS stations_stored,
        coalesce(count_if(sv IS NOT NULL AND fv IS NOT NULL AND sv IS DISTINCT FROM fv), 0)::BIGINT AS changed
 FROM common c LEFT JOIN j USING (snapshot_id) GROUP BY c.snapshot_id
 """
+
+STATION_BOARD_SQL = f"""
+SELECT station_id, l.n AS name, l.c AS capacity, l.la AS lat, l.lo AS lon, collected_at, num_bikes_available,
+       num_docks_available, is_installed, is_renting, is_returning, weather_time, temperature, weather_description
+FROM (SELECT *, strftime(timezone('Europe/Paris', timezone('UTC', {duck.instant('collected_at')})),
+                         '%Y-%m-%dT%H:00') AS weather_time
+      FROM ({CURRENT_STATION_STATE_SQL})) s
+LEFT JOIN (SELECT station_id, arg_max({{'n': name, 'c': capacity, 'la': lat, 'lo': lon}},
+                                      {{'m': file_modification_time, 'p': file_path, 'q': -position}}) AS l
+           FROM ({duck.INFO_ENTRIES}) WHERE station_id IS NOT NULL GROUP BY station_id) USING (station_id)
+LEFT JOIN (SELECT weather_time, temperature, weather_description FROM ({LATEST_FORECAST_PER_HOUR_SQL})) USING (weather_time)
+"""

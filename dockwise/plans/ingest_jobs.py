@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from dockwise.operators.ingest import INGESTED_COLUMNS, error_counts, validate_responses
 from dockwise.plans import duck
-from dockwise.plans.common import responses
+from dockwise.plans.common import processed, responses
+from dockwise.plans.incremental import process_new_runs
+from dockwise.schemas import FEEDS
 from dockwise.session import checkpoint_root, new_work_dir
-from dockwise.sources.raw_zone import write_raw
+from dockwise.sources.raw_zone import docs_table_schema, scan_raw, write_raw
 
 
 def ingest(validated: DataFrame, raw_root: str, quarantine_root: str) -> None:
@@ -45,6 +47,34 @@ def stored_folders(ingested: DataFrame, root: str) -> DataFrame:
     return ingested.where(F.col("error").isNull()).select(F.concat(F.lit(f"{root}/"), folder).alias("path")).distinct()
 
 
+def run_pipeline(spark: SparkSession, logged: DataFrame, root: str, stored: DataFrame, processed_root: str,
+                 strict: bool = False) -> DataFrame:
+    """The scheduled run: validate and store `logged` under `root`, then
+    enrich and append what it stored.
+
+    Ingestion hands over the paths of its documents; only these are read.
+    Each complete run among them is appended to `processed_root` unless
+    `stored` holds it.  A fetch without a label takes its own time.  Returns
+    the appended rows.
+    """
+    own_time = F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    logged = logged.withColumn("collected_at", F.coalesce("collected_at", own_time))
+    ingested = ingest_to(spark, logged, root, strict=strict)
+    # Readers take file names from the driver, so the names are gathered there.
+    paths = [row.path for row in stored_folders(ingested, root).toLocalIterator()]
+    feeds = []
+    for feed in FEEDS:
+        mine = [p for p in paths if p.startswith(f"{root}/raw/{feed}/")]
+        feeds.append(scan_raw(spark, mine, feed) if mine else spark.createDataFrame([], docs_table_schema(feed)))
+    return process_new_runs(spark, *feeds, stored, processed_root)
+
+
+def ingest_to_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that a scheduled run appends for all logged fetches, starting with an empty raw zone."""
+    return run_pipeline(spark, responses(spark, tables_dir), new_work_dir(spark, "ingest"),
+                        processed(spark, tables_dir), new_work_dir(spark, "processed"))
+
+
 def ingest_responses(spark: SparkSession, tables_dir: str, feeds: str = "all",
                      now: str | None = None) -> DataFrame:
     """Validate every logged fetch and store it in a fresh raw zone."""

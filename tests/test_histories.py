@@ -1,11 +1,14 @@
 import pytest
+from pyspark.sql import functions as F
 
 from dockwise.operators import history as H
 from dockwise.plans import histories as P
+from dockwise.plans.enrichment import enriched_readings
+from dockwise.sources.published import publish, read_published
 from tests.oracle import assert_same
 
 NAMES = ["station_attribute_changes", "station_history_scd2", "current_station_state",
-         "forecast_revisions", "latest_forecast_per_hour", "raw_processed_drift"]
+         "forecast_revisions", "latest_forecast_per_hour", "raw_processed_drift", "station_board"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -39,3 +42,24 @@ def test_state_upsert_never_goes_back(spark, odd):
     state = H.latest_state(H.state_candidates(late))
     state = H.upsert_state(state, early)
     assert sorted(H.state_rows(state).collect()) == sorted(P.current_station_state(spark, odd).collect())
+
+
+def test_readers_of_a_published_table_keep_their_version(spark, scratch):
+    publish(spark.range(3).toDF("n"), scratch)
+    reader = read_published(spark, scratch)
+    publish(spark.range(5).toDF("n"), scratch)
+    assert (reader.count(), read_published(spark, scratch).count()) == (3, 5)
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, f"{scratch}/other")
+
+
+def test_tables_without_a_field_can_be_read(spark, small, scratch):
+    """A feed that drops a field leaves its column null."""
+    for feed in ("status", "info", "weather"):
+        table = spark.read.parquet(f"{small}/{feed}_docs.parquet")
+        if feed == "info":
+            kept = F.transform("data.data.stations", lambda s: s.dropFields("capacity"))
+            table = table.withColumn("data", F.struct(F.struct(kept.alias("stations")).alias("data")))
+        table.write.parquet(f"{scratch}/{feed}_docs.parquet")
+    rows = enriched_readings(spark, scratch)
+    assert rows.where("name is not null").count() > 0 and rows.where("capacity is not null").count() == 0

@@ -3,10 +3,12 @@ import json
 import pytest
 
 from dockwise.plans import incremental as J
+from dockwise.plans.common import raw_zone
 from dockwise.schemas import PROCESSED_COLUMNS
-from dockwise.sources.processed import append_counts, replace_processed, scan_processed
+from dockwise.sources import processed
+from dockwise.sources.processed import append_counts, replace_processed, scan_processed, write_processed
 from dockwise.sources.raw_zone import scan_raw
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows_of_spark
 
 # A made-up run of three small documents, stored as in the raw zone.
 GOLDEN = {
@@ -116,28 +118,31 @@ def test_compaction_leaves_few_files_per_hour(spark, odd, scratch):
     assert scan_processed(spark, f"{scratch}/compacted").count() == rows.count()
 
 
-def test_interrupted_append_is_done_again(spark, small, scratch):
-    from pathlib import Path
-
-    from dockwise.plans.common import raw_zone
-
-    out = f"{scratch}/processed"
-    docs = raw_zone(spark, small)
-    whole = J.process_new_runs(spark, *docs, scan_processed(spark, out), out).count()
-    # As if the job had stopped before the batch was complete: half its files, no marker.
-    marker = next(Path(out).glob("_appends/*/_COMPLETE"))
-    marker.unlink()
-    files = sorted(marker.parent.glob("rows/**/*.parquet"))
-    for file in files[::2]:
-        file.unlink()
-    assert scan_processed(spark, out).count() == 0
+@pytest.mark.parametrize("step", ["_write_text", "_move_in", "_hadoop"])
+def test_interrupted_append_is_done_again(spark, small, scratch, monkeypatch, step):
+    out, docs, calls = f"{scratch}/processed", raw_zone(spark, small), []
+    real = getattr(processed, step)
+
+    def stop(*args):
+        calls.append(args)
+        moving = step == "_hadoop" and "/rows/year" in str(args[1]) and len([c for c in calls if "/rows/year" in str(c[1])]) > 3
+        if step != "_hadoop" or moving:
+            raise InterruptedError
+        return real(*args)
+    monkeypatch.setattr(processed, step, stop)
+    with pytest.raises(InterruptedError):
+        J.process_new_runs(spark, *docs, scan_processed(spark, out), out)
+    monkeypatch.undo()
+    seen = scan_processed(spark, out).count()
     J.process_new_runs(spark, *docs, scan_processed(spark, out), out)
-    table = scan_processed(spark, out)
-    assert table.count() == whole
+    whole = scan_processed(spark, out).count()
+    # Before the batch was complete no row of it counted, afterwards all did.
+    assert seen == (0 if step == "_write_text" else whole) and whole > 0
+    assert spark.read.parquet(out).count() == whole  # also for other readers
     assert append_counts(spark, out).groupBy().sum("n_rows").first()[0] == whole
 
 
-def test_replacement_keeps_the_old_table_until_the_new_one_is_there(spark, small, scratch):
+def test_replacement_keeps_the_old_table_until_the_new_one_is_there(spark, small, scratch, monkeypatch):
     rows = scan_processed(spark, f"{small}/processed_readings.parquet")
     table, fresh = f"{scratch}/table", f"{scratch}/fresh"
     J.compact(spark, rows, table)
@@ -145,7 +150,10 @@ def test_replacement_keeps_the_old_table_until_the_new_one_is_there(spark, small
         replace_processed(spark, f"{scratch}/never-written", table)
     assert scan_processed(spark, table).count() == rows.count()
     J.dedupe(spark, scan_processed(spark, table), fresh)
-    old = replace_processed(spark, fresh, table)
+    # Stop after the old table was taken away.
+    with monkeypatch.context() as patch:
+        patch.setattr(processed, "_finish_replacement", lambda *_: None)
+        old = replace_processed(spark, fresh, table)
     assert scan_processed(spark, table).count() == rows.distinct().count()
     assert scan_processed(spark, old).count() == rows.count()
 
@@ -153,3 +161,26 @@ def test_replacement_keeps_the_old_table_until_the_new_one_is_there(spark, small
 def test_single_run_needs_all_paths(spark, small):
     with pytest.raises(ValueError):
         J.transform_single_run(spark, small, status_path="only/this.json")
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_repair_matches_sql(spark, request, scale):
+    tables = request.getfixturevalue(scale)
+    assert_same(J.repair_partial_runs(spark, tables), tables, J.REPAIR_PARTIAL_RUNS_SQL)
+
+
+def test_lost_stations_come_back_once(spark, small, scratch):
+    zone = raw_zone(spark, small)
+    whole = J.process_new_runs(spark, *zone, scan_processed(spark, f"{scratch}/none"), f"{scratch}/whole")
+    assert whole.where("station_id % 3 = 0").count() > 0
+    # As if an append had stopped before it wrote every third station.
+    write_processed(whole.where("station_id is null or station_id % 3 <> 0"), f"{scratch}/cut")
+    J.repair_runs(spark, *zone, scan_processed(spark, f"{scratch}/cut"), f"{scratch}/cut")
+    assert rows_of_spark(scan_processed(spark, f"{scratch}/cut")) == rows_of_spark(whole)
+    assert J.repair_runs(spark, *zone, scan_processed(spark, f"{scratch}/cut"), f"{scratch}/cut").count() == 0
+
+
+def test_no_complete_run_gives_no_rows(spark, small, scratch):
+    for name in ("status_docs", "info_docs", "weather_docs"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert J.transform_single_run(spark, scratch).count() == 0

@@ -6,6 +6,7 @@ import pytest
 from dockwise.operators.ingest import validate_responses
 from dockwise.plans import ingest_jobs as I
 from dockwise.schemas import RESPONSES
+from dockwise.sources.processed import scan_processed
 from dockwise.sources.raw_zone import scan_raw
 from tests.oracle import assert_same
 
@@ -127,3 +128,39 @@ def test_stored_documents_are_single_valid_lines(spark):
     assert [out[str(i)][0] for i in range(6)] == [None, "invalid_json", "invalid_json", "invalid_json", None, None]
     for i in (0, 4, 5):
         assert "\n" not in out[str(i)][1] and json.loads(out[str(i)][1])["data"] == json.loads(bodies[i])
+
+
+def made_up_run(at, stations, fetched="2024-10-02 08:00:09"):
+    """The three made-up fetches of one run."""
+    listed = {"data": {"stations": [{"station_id": i, "name": f"n{i}", "capacity": 9, "lat": 48.0, "lon": 2.0} for i in (1, 2)]}}
+    hours = {"hourly": {"time": [f"{at[:13]}:00"], "temperature_2m": [11.5], "weather_code": [3]}}
+    bodies = {"status": {"data": {"stations": stations}}, "info": listed, "weather": hours}
+    return [(feed, at, 200, json.dumps(body), dt.datetime.fromisoformat(fetched)) for feed, body in bodies.items()]
+
+
+def test_fetches_become_processed_rows_once(spark, scratch):
+    one = {"station_id": 1, "numBikesAvailable": 4, "numDocksAvailable": 5, "is_installed": 1}
+    rows = made_up_run("2024-10-02T08:00:05+00:00", [one, 7, {"station_id": 2}])
+    rows += rows  # logged twice
+    rows += made_up_run("2024-10-02T09:00:00+00:00", [one])[:2]  # no forecast
+    rows += made_up_run("2024-10-02T10:00:00+00:00", [one])
+    rows += [("status", "2024-10-02T11:00:00+00:00", 500, "down", dt.datetime(2024, 10, 2, 11))]
+    logged = spark.createDataFrame(rows, RESPONSES)
+
+    def run():
+        return I.run_pipeline(spark, logged, f"{scratch}/zone", scan_processed(spark, f"{scratch}/out"), f"{scratch}/out")
+    found = run().orderBy("snapshot_id", "station_id").collect()
+    assert [(r.snapshot_id, r.station_id, r.num_bikes_available, r.name, r.temperature, r.hour) for r in found] == [
+        ("20241002T080005Z", 1, 4, "n1", 11.5, "08"), ("20241002T080005Z", 2, None, "n2", 11.5, "08"),
+        ("20241002T100000Z", 1, 4, "n1", 11.5, "10")]
+    assert run().count() == 0
+    assert scan_processed(spark, f"{scratch}/out").count() == 3
+    with pytest.raises(ValueError, match="rejected"):
+        I.run_pipeline(spark, logged, f"{scratch}/strict", logged.limit(0), f"{scratch}/strict_out", strict=True)
+
+
+def test_a_fetch_without_label_takes_its_own_time(spark, scratch):
+    rows = [(feed, None, *rest) for feed, _, *rest in made_up_run("2024-10-02T08:00:05", [{"station_id": 1}])]
+    found = I.run_pipeline(spark, spark.createDataFrame(rows, RESPONSES), f"{scratch}/zone",
+                              scan_processed(spark, f"{scratch}/out"), f"{scratch}/out").collect()
+    assert [(r.snapshot_id, r.collected_at) for r in found] == [("20241002T080009Z", "2024-10-02T08:00:09")]
