@@ -19,6 +19,7 @@ import html
 import re
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -27,42 +28,92 @@ from pyspark.sql import functions as F
 
 from dockwise.llm.tables import corpus_table
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|svg|head)\b[^>]*>.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|aside|header|footer|nav|main"
-                    r"|form|blockquote|pre|figure|figcaption|title)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<(a|img|link)\b[^>]*?\b(href|src)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# A comment or a tag.  One that never ends reaches to the end of the page, so
+# each character is read once.
+_MARKUP = re.compile(r"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)"
+                     r"|[/!?][^>]*+(?:>|\Z))", re.S)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]++)\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]++))")
+_HIDDEN = {"script", "style", "template", "noscript", "svg", "head"}
+# Markup in these is text; only their own closing tag ends them.
+_RAW = {name: re.compile(rf"</{name}\b", re.I) for name in ("script", "style", "title")}
+_LINES = set("p div br hr li ul ol dl dt dd h1 h2 h3 h4 h5 h6 tr table section article aside header footer nav main form "
+             "blockquote pre figure figcaption title".split())
+_CELLS = {"td", "th"}
+_LINKS = {"a", "img", "link"}
 
 RECORD_SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, date string, "
                  "payload_digest string, block_digest string, content string, record binary")
 
 
-def plain_text(page: str) -> str:
-    """Visible text of a page, a line per block."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    lines = (" ".join(line.split()) for line in text.split("\n"))
-    return "\n".join(line for line in lines if line)
+class Page(NamedTuple):
+    """What the records tell about a page."""
+
+    text: str
+    title: str | None
+    language: str | None
+    links: list[tuple[str, str, str]]
+
+
+def read_page(page: str) -> Page:
+    """Visible text (a line per block), title, language and visible links of
+    a page, in one pass.
+
+    An element that hides its content does so up to its closing tag or the
+    end of the page; a head ends with the body's tag at the latest.
+    """
+    text, links, title, language, hidden, at = [], [], None, None, [], 0
+    while found := _MARKUP.search(page, at):
+        if not hidden:
+            text.append(page[at:found.start()])
+        at = found.end()
+        name = (found[2] or "").lower()
+        if name in _LINES and not hidden:
+            text.append("\n")
+        elif (name in _CELLS or name in ("script", "style") or found[0].startswith("<!--")) and not hidden:
+            text.append(" ")
+        if found[1]:
+            if name in hidden:
+                del hidden[hidden.index(name):]
+                text.append(" ")
+            continue
+        if name in _RAW:
+            end = _RAW[name].search(page, at)
+            content = page[at:end.start() if end else len(page)]
+            if name == "title":
+                title = title or " ".join(html.unescape(content).split())
+                if not hidden:
+                    text.append(content)
+            at += len(content)
+        elif name in _HIDDEN and not found[3].endswith("/"):
+            if name not in hidden:
+                hidden.append(name)
+        elif name == "body" and hidden == ["head"]:
+            hidden = []
+        elif name == "html" and not language:
+            language = next((a[2] or a[3] or a[4] for a in _ATTRIBUTE.finditer(found[3]) if a[1].lower() == "lang"), None)
+        elif name in _LINKS and not hidden:
+            links += [(name, a[1].lower(), a[2] or a[3] or a[4] or "") for a in _ATTRIBUTE.finditer(found[3])
+                      if a[1].lower() in ("href", "src")][:1]
+    if not hidden:
+        text.append(page[at:])
+    lines = (" ".join(line.split()) for line in html.unescape("".join(text)).split("\n"))
+    return Page("\n".join(line for line in lines if line), title, language, links)
 
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def metadata_fields(page: str, address: str | None, source: list[tuple[str, str]]) -> str:
+def metadata_fields(page: Page, address: str | None, source: list[tuple[str, str]]) -> str:
     """The response's own fields, title, language and links as name: value lines."""
-    fields = list(source)
-    for name, pattern in (("title", _TITLE), ("language", _LANGUAGE)):
-        if found := pattern.search(page):
-            fields.append((name, " ".join(html.unescape(found[1]).split())))
-    for tag, attribute, *values in _LINK.findall(_HIDDEN.sub(" ", page)):
-        link = html.unescape("".join(values)).strip()
+    fields = [*source, *((name, value) for name, value in (("title", page.title), ("language", page.language)) if value)]
+    for tag, attribute, value in page.links:
+        link = html.unescape(value).strip()
         try:
             link = urljoin(address or "", link)
         except ValueError:  # a malformed address is kept as written
             pass
-        fields.append(("outlink", f"{' '.join(link.split())} {tag.lower()}/@{attribute.lower()}"))
+        fields.append(("outlink", f"{' '.join(link.split())} {tag}/@{attribute}"))
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
 
@@ -75,13 +126,13 @@ def serialize(headers: list[tuple[str, str | None]], block: bytes) -> bytes:
 def derived_records(record_id: str, address: str | None, date: str, payload: str | None, status: int | None,
                     content_type: str | None) -> Iterator[tuple]:
     """The metadata and the conversion record of one response."""
-    page = payload or ""
+    page = read_page(payload or "")
     address = address and " ".join(address.split())
-    payload_digest = digest(page.encode())
+    payload_digest = digest((payload or "").encode())
     source = [("http-status", str(status))] if status is not None else []
     source += [("http-content-type", content_type)] if content_type else []
     for kind, media, content in (("metadata", "application/warc-fields", metadata_fields(page, address, source)),
-                                 ("conversion", "text/plain; charset=utf-8", plain_text(page))):
+                                 ("conversion", "text/plain; charset=utf-8", page.text)):
         own_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, record_id + kind)}>"
         block = content.encode()
         headers = [("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Refers-To", record_id),
@@ -110,13 +161,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 def crawled_responses(pages: DataFrame) -> DataFrame:
     """Stored pages as responses: their id follows from key and address, their
-    date is when the page's file was stored."""
+    date is when the page's file was stored.  Status and type are not known."""
     name = F.md5(F.concat_ws("\n", F.col("page_id").cast("string"), "url"))
     record_id = F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
     return pages.select(
         F.col("page_id").cast("long").alias("key"), record_id.alias("record_id"), F.col("url").alias("target_uri"),
         F.date_format("stored_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"), F.col("html").alias("payload"),
-        F.lit(200).alias("http_status"), F.lit("text/html").alias("content_type"))
+        F.lit(None).cast("int").alias("http_status"), F.lit(None).cast("string").alias("content_type"))
 
 
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,6 +197,36 @@ def test_repeated_passages_are_found(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_documents_with_a_phrase_of_a_passage_hide_no_link(spark):
+    """Earlier documents each hold one five-word phrase of a passage that two later ones share whole."""
+    words = [f"s{i}" for i in range(60)]
+    phrases = [" ".join([f"p{k}.{i}" for i in range(60)] + words[k:k + 5]) for k in range(56)]
+    whole = [" ".join([*(f"{x}{i}" for i in range(70)), *words]) for x in "ab"]
+    rows = passages.repeated_passages(table(spark, [*phrases, *whole])).collect()
+    assert [(r.doc_id, r.other_id, r.last_word - r.first_word + 1) for r in rows] == [(57, 56, 60)]
+
+
+def test_most_edited_passages_are_found(spark):
+    """Against all pairs: each text repeats the passage of one earlier text, with changed, added or lost words."""
+    rng = np.random.default_rng(12)
+    texts, edited = [], []
+    for case in range(120):
+        words = [f"c{case}.{i}" for i in range(80)]
+        copy = list(words)
+        for _ in range(case % 3):
+            at = int(rng.integers(80))
+            copy[at:at + 1] = [[], ["new"], ["new", copy[min(at, len(copy) - 1)]]][int(rng.integers(3))]
+        texts.append(" ".join([*(f"a{case}.{i}" for i in range(60)), *words]))
+        edited.append(" ".join([*copy, *(f"b{case}.{i}" for i in range(60))]))
+    width = passages.PASSAGE_WORDS - passages.SHINGLE_WORDS + 1
+    expected = {(120 + i, i) for i in range(120)
+                if has_similar_stretch(passages.text_hashes(edited[i]), passages.text_hashes(texts[i]), width)}
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(table(spark, texts + edited)).collect()}
+    assert found <= expected
+    assert {(120 + i, i) for i in range(0, 120, 3)} <= found  # exact copies
+    assert len(found) >= .95 * len(expected)
+
+
 def has_similar_stretch(a, b, width):
     """Whether any stretch of `a` with `width` runs or more is nearly one of `b`, by trying all."""
     shared = np.zeros((len(a) + 1, len(b) + 1), int)

@@ -1,6 +1,7 @@
 """Encoding, files, packing, language, URL rules and archive records."""
 
 import json
+import time
 import zlib
 
 import numpy as np
@@ -131,3 +132,25 @@ def test_archive_records_can_be_parsed_again():
         assert block[int(fields["Content-Length"]):] == b"\r\n\r\n"
         assert archive.digest(block[:-4]) == fields["WARC-Block-Digest"]
     assert json.dumps(list(archive.derived_records("<a>", None, "d", None, None, None))[1][7]) == '""'
+
+
+def test_pages_are_read_in_one_pass():
+    page = ("<html lang='de'><head><title>A &amp; B</title><link href=/s.css><body><p title='x > y'>one<td>two</td><td>three"
+            "<script>if (a < b) '</p>'</script><!-- <a href=no> --><a class=c href='/d'>four</a><svg><a href=no>x</a></svg> five")
+    found = archive.read_page(page)
+    assert found == ("one two three four five", "A & B", "de", [("a", "href", "/d")])
+    assert archive.read_page("") == ("", None, None, [])
+    for text in ("<svg>", '<a "', "<!--", "<a href='", "<", "<title>", "<td", "&"):  # never closed
+        started = time.process_time()
+        archive.read_page(text * (1_000_000 // len(text)))
+        assert time.process_time() - started < 1
+
+
+def test_records_of_stored_pages(spark, tmp_path):
+    rows = [(1, "http://a.example/", "<p>x</p>"), (1, "http://a.example/", "<p>x</p>"), (2, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = archive.page_records(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.warc_type, r.content) for r in found) == [
+        (1, "conversion", "x")] * 2 + [(1, "metadata", "")] * 2 + [(2, "conversion", ""), (2, "metadata", "")]
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert archive.page_records(spark, f"{tmp_path}/none").count() == 0
