@@ -157,20 +157,20 @@ def daily_counts(ids: DataFrame) -> DataFrame:
 
 
 # Label forms, checked in this order after validity.
-_UTC_SUFFIX = r"(Z|\+00:?00)$"
-_ANY_OFFSET = r"[+-]\d{2}:?\d{2}$"
-_HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
+_UTC_SUFFIX = r"(Z|\+00:00)$"
+_ANY_OFFSET = r"[T ].*[+-]\d{2}(:?\d{2})?$"
+_FRACTION = r"[.,]\d+$"
 
 
 def label_form(label: Column) -> Column:
-    """How a label is written: null, utc, offset, naive_fraction, naive or
-    malformed (not a valid ISO 8601 date-time)."""
-    valid = label_local(label).isNotNull() & label.rlike(_HAS_TIME)
+    """How a label is written: null, utc, offset (also a zero offset in
+    another form), naive_fraction, naive or malformed (not a valid ISO 8601
+    date or date-time)."""
     return (F.when(label.isNull(), F.lit(None).cast("string"))
-            .when(~valid, "malformed")
+            .when(label_local(label).isNull(), "malformed")
             .when(label.rlike(_UTC_SUFFIX), "utc")
             .when(label.rlike(_ANY_OFFSET), "offset")
-            .when(label.rlike(r"\.\d+$"), "naive_fraction")
+            .when(label.rlike(_FRACTION), "naive_fraction")
             .otherwise("naive"))
 
 

@@ -191,10 +191,10 @@ FROM ({FILE_IDS}) GROUP BY ALL
 """
 
 _FORM = f"""CASE WHEN x IS NULL THEN NULL
-  WHEN {duck.local('x')} IS NULL OR NOT regexp_matches(x, '{R._HAS_TIME}') THEN 'malformed'
+  WHEN {duck.local('x')} IS NULL THEN 'malformed'
   WHEN regexp_matches(x, '{R._UTC_SUFFIX}') THEN 'utc'
   WHEN regexp_matches(x, '{R._ANY_OFFSET}') THEN 'offset'
-  WHEN regexp_matches(x, '\\.\\d+$') THEN 'naive_fraction'
+  WHEN regexp_matches(x, '{R._FRACTION}') THEN 'naive_fraction'
   ELSE 'naive' END"""
 
 COLLECTION_LABEL_FORMS_SQL = f"""

@@ -36,7 +36,8 @@ def test_label_forms_cover_each_shape(spark):
         "2024-11-14T05:00:03+01:00": "offset", "2024-11-14T05:00:03-05:00": "offset",
         "2024-10-27T09:00:13.612839": "naive_fraction", "2024-10-27T20:00:21": "naive",
         "2024": "malformed", "yesterday": "malformed", "2024-13-01T00:00:00": "malformed",
-        "": "malformed", None: None,
+        "": "malformed", None: None, "2024-08-01": "naive", "20240801T120000Z": "utc", "2024-08-01T12Z": "utc",
+        "2024-08-01T12:00:00+0000": "offset", "2024-08-01T12:00:00+02": "offset", "2024-08-01T12:00:00,5": "naive_fraction",
     }
     df = spark.createDataFrame([(k,) for k in cases], "x string")
     got = {r.x: r.form for r in df.select("x", label_form(F.col("x")).alias("form")).collect()}
