@@ -8,8 +8,10 @@ after a form of address keep its gender.  Letters of scripts without an
 alphabet here become Latin ones, and where a form has too few values,
 surrogates get longer.  A masked value, one sign repeated, stays as it is.
 
-Detected are e-mail and IP addresses, phone and card numbers, quoted
-secrets, and names after a form of address.  A null text stays null, texts
+Detected are e-mail and IP addresses, phone, card, bank account and US social
+security numbers, secrets after a label, and names after a form of address.
+Once a document has a name in this way, its other mentions there are replaced
+too.  A null text stays null, texts
 without personal data stay as they are, repeated rows are treated alike and
 other columns are handed through.
 """
@@ -25,18 +27,29 @@ from dockwise.llm.tables import documents, stored
 
 _FEMALE = "Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|Signora|Госпожа|госпожа|Κυρία"
 _MALE = "Mr|Monsieur|Herr|Sr|Señor|Signor|Господин|господин|Κύριος"
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
+# What may stand between a form of address and a surname besides a given name; it is kept.
+_BETWEEN = r"(?:(?:\p{Lu}\.|van|von|der|den|de|la|le|du|di|da|del|dos|bin|ibn) )"
+_LABEL = r"\b(?:token|secret|password|passwd|api_key|apikey|key) ?[=:] ?"
 _KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<=\b(?:token|secret|password|passwd|api_key|apikey|key) ?[=:] ?[\"'])[^\"'\s]{8,}",
+    # Without quotation marks, only a value with a digit is taken for a secret.
+    "secret": rf"(?<={_LABEL}[\"'])[^\"'\s]{{8,}}|(?<={_LABEL})(?=[^\"'\s]*\d)[^\"'\s]{{8,}}",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w.]*\d)",
     "card": r"(?<![\w.+-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "phone": r"(?<![\w.])(?:\+\d(?:[ .-]?\d){7,14}|0[1-9](?:[ .-]\d{2}){4}"
-             r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?!\w)",
-    "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? {_NAME}(?: {_NAME})?",
+             r"|(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}"
+             r"|0\d{1,3}[ .-]\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
+    "name": rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE}|Dr|Prof)\.? {_BETWEEN}*{_NAME}(?: {_BETWEEN}*{_NAME})?",
 }
 _ANY = "(" + "|".join(f"(?:{pattern})" for pattern in _KINDS.values()) + ")"
 
+_WORD_EDGE = r"(?<=[\p{L}-])(?![\p{L}-])|(?<![\p{L}-])(?=[\p{L}-])"
+
 # Country codes that start with 1 or 7 count as one digit, others as two where
 # the number goes on without a break.
 _COUNTRY = r"^\+(?:[17]|\d{2,3}(?!\d)|\d{2})"
@@ -98,6 +111,16 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: bytes) -> Colum
     return F.element_at(bound, 1)
 
 
+def _with_check_digit(number: Column) -> Column:
+    """A card number whose last digit fits the others."""
+    others = F.split(F.reverse(F.regexp_replace(F.substring(number, 1, F.length(number) - 1), r"\D", "")), "")
+    # Every second digit from the right counts twice, as the sum of its digits.
+    counted = F.transform(others, lambda d, i: F.when(i % 2 == 1, d.cast("int")).otherwise(
+        2 * d.cast("int") - F.when(d.cast("int") > 4, 9).otherwise(0)))
+    total = F.aggregate(counted, F.lit(0), lambda a, b: a + b)
+    return F.concat(F.substring(number, 1, F.length(number) - 1), ((10 - total % 10) % 10).cast("string"))
+
+
 def _by_kind(value: Column, kind: Column, digests: Column) -> Column:
     shaped, first = _same_shape(value, digests), F.get(digests, F.lit(0))
     octets = F.concat_ws(".", *((1 + _number(first, F.lit(i)) % 254).cast("string") for i in range(4)))
@@ -111,7 +134,12 @@ def _by_kind(value: Column, kind: Column, digests: Column) -> Column:
     for (written, gender), ending in _ENDINGS.items():
         named = F.when((script == written) & (kind == f"given_{gender}"),
                        F.concat(shaped, F.lit(ending))).otherwise(named)
+    groups = F.array_join(F.zip_with(F.split(value, ""), F.split(hexadecimal, ""), lambda old, new: F.when(
+        old == ":", old).otherwise(new)), "")
     return (F.when(kind == "ip", octets)
+            .when(kind == "ipv6", groups)
+            .when(kind == "iban", F.concat(F.substring(value, 1, 2), F.substring(shaped, 3, F.length(shaped))))
+            .when(kind == "card", _with_check_digit(shaped))
             .when(kind == "email", F.concat(F.substring_index(shaped, "@", 1), domain))
             .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), hexadecimal)
             .when(kind.startswith("given") | (kind == "surname"), named)
@@ -129,17 +157,16 @@ def _parts(matches: DataFrame) -> DataFrame:
     """What is replaced in each match: the whole, or each name after the form
     of address.  Columns `match`, `place`, `value`, `kind`."""
     kind = F.when(F.col("match").rlike(f"^(?:{_KINDS['name']})$"), "name")
-    for name in ("email", "ip", "card", "phone"):
+    for name in ("email", "ip", "iban", "ipv6", "social", "card", "phone"):
         kind = kind.when(F.col("match").rlike(f"^(?:{_KINDS[name]})$"), name)
-    words = F.split("match", " ")
     gender = (F.when(F.col("match").rlike(rf"^(?:{_FEMALE})\b"), "f")
               .when(F.col("match").rlike(rf"^(?:{_MALE})\b"), "m").otherwise("n"))
-    given = F.concat(F.lit("given_"), gender)
-    names = F.when(F.size(words) == 2, F.array(F.struct(F.lit(1).alias("place"), F.get(words, F.lit(1)).alias("value"),
-                                                        F.lit("surname").alias("kind")))).otherwise(
-        F.array(F.struct(F.lit(1).alias("place"), F.get(words, F.lit(1)).alias("value"), given.alias("kind")),
-                F.struct(F.lit(2).alias("place"), F.get(words, F.lit(2)).alias("value"),
-                         F.lit("surname").alias("kind"))))
+    # The last word is the surname; a name before it is a given name.
+    words = F.transform(F.split("match", " "), lambda word, i: F.struct(
+        i.alias("place"), word.alias("value"), F.concat(F.lit("given_"), gender).alias("kind")))
+    names = F.filter(F.slice(words, 2, F.size(words)), lambda w: w["value"].rlike(f"^{_NAME}$"))
+    names = F.transform(names, lambda w: F.struct(w["place"].alias("place"), w["value"].alias("value"), F.when(
+        w["place"] == F.size(words) - 1, "surname").otherwise(w["kind"]).alias("kind")))
     whole = F.array(F.struct(F.lit(0).alias("place"), F.col("match").alias("value"),
                              F.col("found_kind").alias("kind")))
     typed = matches.withColumn("found_kind", kind.otherwise("secret"))
@@ -170,6 +197,12 @@ def assign_surrogates(values: DataFrame, key: bytes) -> DataFrame:
         given = stored(checked.filter("not clash").select(*again.columns).union(again), "surrogates")
 
 
+def _renamed(text: Column) -> Column:
+    """Text with the names replaced that the document also has after a form of address."""
+    words = F.transform(F.split(text, _WORD_EDGE), lambda word: F.coalesce(F.col("names")[word], word))
+    return F.when(F.size("names") > 0, F.array_join(words, "")).otherwise(text)
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """The documents with surrogates in place of personal data; same columns.
 
@@ -181,25 +214,32 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
                                .alias("match")).distinct(), "personal-data")
     parts = _parts(found.select("match").distinct())
     named = assign_surrogates(parts.groupBy("value").agg(F.min("kind").alias("kind")), key)
-    pieces = F.array_sort(F.collect_list(F.struct("place", "surrogate")))
-    renamed = parts.join(named, "value").groupBy("match").agg(pieces.alias("pieces")).select(
-        "match", F.concat_ws(" ", F.when(F.get("pieces", F.lit(0))["place"] > 0, F.substring_index("match", " ", 1)),
-                             F.col("pieces.surrogate")).alias("replacement"))
+    pieces = parts.join(named, "value").groupBy("match").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "surrogate"))).alias("pieces"),
+        F.collect_list(F.when(F.col("place") > 0, F.struct("value", "surrogate"))).alias("names"))
+    words = F.transform(F.split("match", " "), lambda word, i: F.coalesce(F.col("pieces")[i], word))
+    renamed = pieces.select("match", "names", F.coalesce(F.when(F.size("names") == 0, F.col("pieces")[0]),
+                                                         F.array_join(words, " ")).alias("replacement"))
     lists = found.join(renamed, "match").groupBy("text_hash").agg(
-        F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("replacements"))
+        F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("replacements"),
+        F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
                        F.xxhash64(body).alias("text_hash"))
     old = F.col(f"row.`{text}`")
     new = F.when(F.col("replacements").isNull(), old).otherwise(F.array_join(F.zip_with(
         F.split(old, _ANY, -1), detected(old),
-        lambda between, match: F.concat(between, F.coalesce(F.col("replacements")[match], match, F.lit("")))), ""))
+        lambda between, match: F.concat(_renamed(between), F.coalesce(F.col("replacements")[match], match, F.lit("")))), ""))
     return rows.join(lists, "text_hash", "left").select(
         *(new.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def surrogate_key() -> bytes:
-    """The key from SURROGATE_KEY; surrogates are only as private as it is."""
-    return os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret").encode()[:64]
+    """The key from SURROGATE_KEY.
+
+    Without one, a random key is drawn: surrogates can't be traced back, but
+    differ from those of other runs.
+    """
+    return (os.environ.get("SURROGATE_KEY", "").encode() or os.urandom(32))[:64]
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,6 +197,28 @@ def test_repeated_passages_are_found(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_personal_data_in_many_forms(spark):
+    """All names, numbers and secrets here are made up."""
+    private = {
+        "Mr John Miller came. Miller's hat fell and John waved.": ["John", "Miller"], "Mr McDonald": ["McDonald", "Donald"],
+        "Dr O'Neil": ["Neil"], "Mr. J. Smith": ["Smith"], "Mrs van Dyke": ["Dyke"], "password: hunter2222": ["hunter2222"],
+        "api_key=ABCDEF123456789": ["ABCDEF123456789"], "to DE89 3704 0044 0532 0130 00 now": ["3704 0044"],
+        "number 078-05-1120": ["078-05-1120"], "host 2001:db8:85a3::8a2e:370:7334": ["85a3", "7334"],
+        "call +1 (415) 555-2671": ["555-2671"], "card 4111 1111 1111 1111": ["1111 1111"],
+    }
+    plain = ["The years 1990 2000 2010", "The key: important things", "Miller time at 10:20:30"]
+    texts = [*private, *plain]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(table(spark, texts), b"key").collect()}
+    for i, (text, values) in enumerate(private.items()):
+        assert not [v for v in values if v in found[i]], (text, found[i])
+    assert [found[len(private) + i] for i in range(len(plain))] == plain
+    given, surname = found[0].split(" ")[1:3]
+    assert found[0] == f"Mr {given} {surname} came. {surname}'s hat fell and {given} waved."
+    assert found[4].startswith("Mrs van ") and found[3].startswith("Mr. J. ")
+    digits = [int(c) for c in found[11] if c.isdigit()][::-1]
+    assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
 def test_documents_with_a_phrase_of_a_passage_hide_no_link(spark):
     """Earlier documents each hold one five-word phrase of a passage that two later ones share whole."""
     words = [f"s{i}" for i in range(60)]
