@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm.tables import corpus_table, documents
+from dockwise.llm.tables import corpus_table, documents, nested, stored
 
 Q = 12
 STEP = 4
@@ -210,8 +210,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents without any benchmark passage.
+
+    Each row is judged by its own text, also if its `doc_id` is null or
+    repeated.
+    """
+    rows = stored(nested(docs).select("row", F.monotonically_increasing_id().alias("number")), "numbered")
+    found = benchmark_matches(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select(
+        *(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,6 +197,15 @@ def test_repeated_passages_are_found(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_each_row_is_decontaminated_by_its_own_text(spark):
+    item = " ".join(f"item{i}" for i in range(30))
+    rows = [(None, item, "a", None), (None, PROSE, "b", None), (7, f"{PROSE} {item}", "c", None), (7, PROSE, "d", None)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(spark.createDataFrame(rows, SCHEMA), benchmark)
+    assert kept.columns == ["doc_id", "text", "n_words", "row"]
+    assert sorted(r.n_words for r in kept.collect()) == ["b", "d"]
+
+
 def test_personal_data_in_many_forms(spark):
     """All names, numbers and secrets here are made up."""
     private = {
