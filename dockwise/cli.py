@@ -9,6 +9,8 @@
     python -m dockwise dedupe --processed ROOT
     python -m dockwise compact --processed ROOT
     python -m dockwise repair --raw ROOT --processed ROOT
+    python -m dockwise recover --raw ROOT --processed ROOT
+    python -m dockwise correct-weather --raw ROOT --processed ROOT
 
 `--raw` is a raw zone with one folder per feed (`status/`, `info/`,
 `weather/`) of stored JSON documents, in either file layout.  Paths may be
@@ -61,9 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--raw", required=True)
     backfill.add_argument("--out", required=True)
 
-    repair = sub.add_parser("repair", help="append the station rows that stored snapshots lost")
-    repair.add_argument("--raw", required=True)
-    repair.add_argument("--processed", required=True)
+    for name, what in (("repair", "append the station rows that stored snapshots lost"),
+                       ("recover", "append runs that lack a feed, with the nearest station information and forecast"),
+                       ("correct-weather", "rewrite the processed table with forecasts matched in local time")):
+        command = sub.add_parser(name, help=what)
+        command.add_argument("--raw", required=True)
+        command.add_argument("--processed", required=True)
     for name, what in (("dedupe", "without repeated rows"), ("compact", "into few files per hour")):
         sub.add_parser(name, help=f"rewrite the processed table {what}").add_argument("--processed", required=True)
     return parser
@@ -74,6 +79,7 @@ def main(argv: list[str] | None = None) -> str:
     first prints the path of each stored document, for the next step."""
     from dockwise.plans import incremental as jobs
     from dockwise.plans.ingest_jobs import ingest_to, run_pipeline, stored_folders
+    from dockwise.plans.recovery import correct_weather, recover_runs
     from dockwise.sources.processed import replace_processed, scan_processed
     from dockwise.sources.raw_zone import scan_raw
     from dockwise.streaming.jobs import incremental_stream
@@ -117,11 +123,17 @@ def main(argv: list[str] | None = None) -> str:
         written = jobs.repair_runs(spark, raw("status"), raw("info"), raw("weather"),
                                    scan_processed(spark, args.processed), args.processed)
         summary = f"appended {written.count()} lost rows to {args.processed}"
+    elif args.command == "recover":
+        written = recover_runs(spark, raw("status"), raw("info"), raw("weather"),
+                               scan_processed(spark, args.processed), args.processed)
+        summary = f"appended {written.count()} rows of incomplete runs to {args.processed}"
     else:
         root = (args.out if args.command == "backfill" else args.processed).rstrip("/")
         fresh = f"{root}-rebuilt-{uuid.uuid4().hex}"
         if args.command == "backfill":
             jobs.backfill(spark, raw("status"), raw("info"), raw("weather"), fresh)
+        elif args.command == "correct-weather":
+            correct_weather(spark, scan_processed(spark, root), raw("weather"), fresh)
         else:
             rewrite = jobs.dedupe if args.command == "dedupe" else jobs.compact
             rewrite(spark, scan_processed(spark, root), fresh)

@@ -78,6 +78,15 @@ def route_feeds(responses: DataFrame, feeds: str = "all") -> DataFrame:
     return responses.where(~known | feed.isNull() | feed.isin(*FEED_CHOICES[feeds]))
 
 
+def parsed_body(body: Column) -> Column:
+    """A response body as VARIANT, or null when it is not one JSON value."""
+    # The parser ignores what follows a complete value; inside a list and an
+    # object such text is an error.
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(body))
+
+
 def decode_responses(responses: DataFrame, now: str | None = None) -> DataFrame:
     """Parse each body once and settle the transport-level outcome.
 
@@ -88,12 +97,7 @@ def decode_responses(responses: DataFrame, now: str | None = None) -> DataFrame:
     """
     feed, given, status = F.col("feed"), F.col("collected_at"), F.col("http_status")
     fallback = canonical_label(F.lit(now)) if now is not None else current_label()
-    # The parser ignores what follows a complete value; inside a list and an
-    # object such text is an error.
-    body = F.col("body")
-    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
-    decoded = responses.withColumn("payload", F.when(alone, F.try_parse_json(body)))
+    decoded = responses.withColumn("payload", parsed_body(F.col("body")))
     error = (F.when(~feed.isin(*FEED_CHOICES["all"]) | feed.isNull(), "unknown_feed")
              .when(given.isNotNull() & label_local(given).isNull(), "bad_label")
              .when(status.isNull(), "no_response")
@@ -112,6 +116,12 @@ def check_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("error", F.coalesce(F.col("error"), shape))
 
 
+def accepted_labels(responses: DataFrame, feed: str) -> DataFrame:
+    """`collected_at`, as logged, of the responses of a feed that break no rule."""
+    checked = check_payloads(decode_responses(responses.where(F.col("feed") == feed)))
+    return checked.where(F.col("error").isNull() & F.col("collected_at").isNotNull()).select("collected_at")
+
+
 def wrap_snapshots(checked: DataFrame) -> DataFrame:
     """Add `document`, the text to store for accepted rows: station payloads
     inside the envelope {"metadata": {collected_at, record_count}, "data":

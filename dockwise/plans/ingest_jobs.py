@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwise.operators.feed_fields import field_history
 from dockwise.operators.ingest import INGESTED_COLUMNS, error_counts, validate_responses
 from dockwise.plans import duck
 from dockwise.plans.common import processed, responses
@@ -86,7 +87,12 @@ def response_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_counts(validate_responses(responses(spark, tables_dir)))
 
 
-# Plain-SQL statement of the error counts (DuckDB), used by the tests.
+def feed_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and type that the feeds' responses had, and from when to when."""
+    return field_history(responses(spark, tables_dir))
+
+
+# Plain-SQL statements of the same results (DuckDB), used by the tests.
 def _shape(sec: str, lst: str) -> str:
     return f"""WHEN json_type(body) = 'NULL' THEN 'empty'
        WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
@@ -113,3 +119,16 @@ RESPONSE_ERROR_COUNTS_SQL = f"""
 SELECT feed, error, count(*)::BIGINT AS n_rows, count(DISTINCT collected_at)::BIGINT AS n_distinct_labels
 FROM ({RESPONSE_ERRORS}) GROUP BY ALL
 """
+
+FEED_SCHEMA_CHANGES_SQL = r"""
+SELECT feed, path, type, count(DISTINCT id)::BIGINT AS n_responses, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM (SELECT r.id, r.feed, r.fetched_at, regexp_replace(t.fullkey, '\[\d+\]', '[]', 'g') AS path,
+             CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'DOUBLE' THEN 'decimal'
+                         ELSE 'integer' END AS type
+      FROM (SELECT *, row_number() OVER () AS id
+            FROM (SELECT DISTINCT * FROM feed_responses)
+            WHERE feed IN ('status', 'info', 'weather') AND http_status NOT BETWEEN 400 AND 599 AND json_valid(body)) r,
+           json_tree(r.body) t)
+GROUP BY feed, path, type
+"""
