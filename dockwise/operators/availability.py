@@ -191,23 +191,27 @@ def _by_month(readings: DataFrame) -> tuple[DataFrame, Window]:
 
 def bike_flow_daily(rows: DataFrame) -> DataFrame:
     """Bikes taken and returned per station and UTC day, from changes
-    between consecutive readings of the station."""
-    readings, within_month = _by_month(station_snapshot_readings(rows).where(
-        F.col("bikes").isNotNull() & F.col("instant").isNotNull()))
-    # A month's first reading follows the last one of the month before it.
-    last = F.max_by("bikes", F.struct("instant", "snapshot_id"))
-    carried = (readings.groupBy("station_id", "month").agg(last.alias("last"))
-               .select("station_id", "month",
-                       F.lag("last").over(Window.partitionBy("station_id").orderBy("month")).alias("carried")))
-    delta = F.col("bikes") - F.coalesce("previous", "carried")
-    changes = (readings.withColumn("previous", F.lag("bikes").over(within_month))
-               .join(carried, ["station_id", "month"])
-               .select("station_id", F.to_date("instant").alias("day"), delta.alias("delta")))
-    return (changes.where(F.col("delta").isNotNull())
-            .groupBy("station_id", "day")
-            .agg(F.coalesce(F.sum(F.when(F.col("delta") < 0, -F.col("delta"))), F.lit(0)).alias("taken"),
-                 F.coalesce(F.sum(F.when(F.col("delta") > 0, F.col("delta"))), F.lit(0)).alias("returned"),
-                 F.count_if(F.col("delta") != 0).alias("changes")))
+    between consecutive readings of the station.
+
+    Readings are ordered within each day; only one row per day is then ordered
+    over a station's history, as a day's first reading follows the last one
+    before it.
+    """
+    readings = station_snapshot_readings(rows).where(F.col("bikes").isNotNull() & F.col("instant").isNotNull())
+    within_day = Window.partitionBy("station_id", "day").orderBy("instant", "snapshot_id")
+    delta, order = F.col("delta"), F.struct("instant", "snapshot_id")
+    daily = (readings.withColumn("day", F.to_date("instant"))
+             .withColumn("delta", F.col("bikes") - F.lag("bikes").over(within_day))
+             .groupBy("station_id", "day")
+             .agg(F.sum(F.greatest(-delta, F.lit(0))).alias("taken"), F.sum(F.greatest(delta, F.lit(0))).alias("returned"),
+                  F.count_if(delta != 0).alias("changes"), F.count(delta).alias("n"),
+                  F.min_by("bikes", order).alias("first"), F.max_by("bikes", order).alias("last")))
+    overnight = F.col("first") - F.lag("last").over(Window.partitionBy("station_id").orderBy("day"))
+    change = F.coalesce("overnight", F.lit(0))
+    return (daily.withColumn("overnight", overnight).where("n > 0 or overnight is not null")
+            .select("station_id", "day", (F.coalesce("taken", F.lit(0)) + F.greatest(-change, F.lit(0))).alias("taken"),
+                    (F.coalesce("returned", F.lit(0)) + F.greatest(change, F.lit(0))).alias("returned"),
+                    (F.col("changes") + (change != 0).cast("long")).alias("changes")))
 
 
 def _numbered_runs(rows: DataFrame, order: Window) -> DataFrame:
