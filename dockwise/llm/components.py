@@ -12,12 +12,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    # Adaptive execution splits a hot node only if the other side of the join is
+    # read from files, not straight from an aggregation.
+    return both.filter("b > a").join(stored(least, "links"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie a node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(links.groupBy("a").agg(F.min("b").alias("least")), "links")
     moved = links.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
 

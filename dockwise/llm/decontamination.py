@@ -11,8 +11,12 @@ every `STEP`-th q-gram of a document is looked up: of `n` in a row, at least
 `n // STEP` remain, and an edit spoils `Q / STEP` of those, so no occurrence
 is lost.  In such a band, the piece's q-grams that occur at all are counted.
 
-Texts are compared in lower case with single spaces.  Null, empty and short
-texts match nothing, as do null benchmark texts; repeated documents are
+Benchmark texts of under `2 * Q` characters must occur without edits and as
+whole words; those of up to `Q`, which occur by chance, only match a document
+that is nothing else.
+
+Texts are compared in lower case with single spaces.  Null and empty texts
+match nothing, as do null and empty benchmark texts; repeated documents are
 reported each, and repeated benchmark texts under each of their ids.
 """
 
@@ -43,8 +47,8 @@ _FILTER_BITS = 22
 
 
 def characters(text: str | None) -> np.ndarray:
-    """Code points of a text in lower case with single spaces."""
-    return np.frombuffer(" ".join((text or "").lower().split()).encode("utf-32-le", "surrogatepass"), np.uint32)
+    """Code points of a text in lower case with single spaces, also around it."""
+    return np.frombuffer(" ".join(["", *(text or "").lower().split(), ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def gram_hashes(chars: np.ndarray, step: int = 1) -> np.ndarray:
@@ -81,6 +85,7 @@ class PieceIndex:
     piece_of: np.ndarray
     place_of: np.ndarray
     known: np.ndarray
+    whole: dict[bytes, list]
 
 
 def shared_at_least(length, edits):
@@ -90,13 +95,17 @@ def shared_at_least(length, edits):
 
 def index_pieces(texts: list[tuple], piece: int = PIECE, edits: int = EDITS_PER_PIECE) -> PieceIndex:
     """Index (id, text) pairs.  A piece shorter than `piece` has a smaller
-    edit budget in proportion; texts under 2 Q characters are left out, as
-    they are phrases that occur by chance."""
-    items, pieces = [], []
+    edit budget in proportion.  Short texts keep the spaces around them, so
+    that they only occur as whole words."""
+    items, pieces, whole = [], [], {}
     for item, text in texts:
         chars = characters(text)
-        if len(chars) < 2 * Q:
+        if len(chars) - 2 <= Q:
+            if len(chars) > 2:
+                whole.setdefault(chars.tobytes(), []).append(item)
             continue
+        if len(chars) - 2 >= 2 * Q:
+            chars = chars[1:-1]
         last = max(0, len(chars) - piece)
         for at in [*range(0, last, PIECE_STEP), last]:
             items.append(item)
@@ -112,7 +121,7 @@ def index_pieces(texts: list[tuple], piece: int = PIECE, edits: int = EDITS_PER_
     known[hashes >> np.uint64(64 - _FILTER_BITS)] = True
     return PieceIndex(items, pieces, budget, shared_at_least(lengths, budget), hashes[order],
                       np.repeat(np.arange(len(pieces)), [len(g) for g in grams])[order],
-                      np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order], known)
+                      np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order], known, whole)
 
 
 def fewest_edits(piece: np.ndarray, region: np.ndarray, band: int) -> int:
@@ -139,8 +148,8 @@ def fewest_edits(piece: np.ndarray, region: np.ndarray, band: int) -> int:
 def find_pieces(text: str | None, index: PieceIndex) -> dict:
     """Item id -> (edits, start) of its piece with most shared q-grams in a
     text; places count in the text with single spaces."""
-    found: dict = {}
     chars = characters(text)
+    found: dict = dict.fromkeys(index.whole.get(chars.tobytes(), ()), (0, 0))
     hashes = gram_hashes(chars, STEP)
     at = np.nonzero(index.known[hashes >> np.uint64(64 - _FILTER_BITS)])[0]
     if not len(at):
@@ -169,7 +178,7 @@ def find_pieces(text: str | None, index: PieceIndex) -> dict:
             continue
         edits = fewest_edits(index.pieces[p], region, 4 * (budget + 1))
         if edits <= budget:
-            found[index.items[p]] = (edits, max(0, start))
+            found[index.items[p]] = (edits, max(0, start - 1))
     return found
 
 

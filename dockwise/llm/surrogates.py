@@ -218,11 +218,15 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
         F.map_from_entries(F.collect_list(F.struct("place", "surrogate"))).alias("pieces"),
         F.collect_list(F.when(F.col("place") > 0, F.struct("value", "surrogate"))).alias("names"))
     words = F.transform(F.split("match", " "), lambda word, i: F.coalesce(F.col("pieces")[i], word))
-    renamed = pieces.select("match", "names", F.coalesce(F.when(F.size("names") == 0, F.col("pieces")[0]),
-                                                         F.array_join(words, " ")).alias("replacement"))
-    lists = found.join(renamed, "match").groupBy("text_hash").agg(
+    # Stored sides let adaptive execution split a value that very many texts
+    # have, and a text with very many copies.
+    renamed = stored(pieces.select("match", "names", F.coalesce(F.when(F.size("names") == 0, F.col("pieces")[0]),
+                                                         F.array_join(words, " ")).alias("replacement")),
+                     "surrogates")
+    lists = stored(found.join(renamed, "match").groupBy("text_hash").agg(
         F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("replacements"),
-        F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"))
+        F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names")),
+        "surrogates")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
                        F.xxhash64(body).alias("text_hash"))
     old = F.col(f"row.`{text}`")

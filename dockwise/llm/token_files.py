@@ -39,7 +39,7 @@ def _place(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a Hadoop-style address."""
     if "://" not in uri or uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 class TokenFileWriter:

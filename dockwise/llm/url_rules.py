@@ -87,15 +87,18 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     words = [row["token"] for row in mined.select(F.explode("tokens").alias("token")).distinct().collect()]
     known = F.array(*(F.lit(word) for word in sorted(words))).cast("array<string>")
     urls = urls.withColumn("known", F.array_sort(F.array_intersect("tokens", known)))
-    combinations = urls.filter("rule is null").select("known").distinct()
+    combinations = urls.filter("rule is null and size(known) > 0").select("known").distinct()
     hits = combinations.select("known", F.explode("known").alias("rarest")).join(mined, "rarest").filter(
         F.size(F.array_except("tokens", "known")) == 0)
     strength = F.struct("confidence", "support", F.size("tokens"), "label")
-    best = hits.groupBy("known").agg(F.max(strength).alias("best")).select("known", "best.label", "best.confidence")
-    return urls.join(best, "known", "left").select(
-        "row", "host", "path", "rule",
-        F.coalesce(verdicts[F.col("rule")], "label", F.lit(DEFAULT)).alias("verdict"),
-        F.when(F.col("rule").isNull(), F.col("confidence")).alias("confidence"))
+    best = stored(hits.groupBy("known").agg(F.max(strength).alias("best")).select(
+        "known", "best.label", "best.confidence"), "url-rules")
+    # Only URLs with a known word and without a list rule need the join.
+    open_ones = F.col("rule").isNull() & (F.size("known") > 0)
+    settled = urls.filter(~open_ones).select("row", "host", "path", "rule", F.coalesce(
+        verdicts[F.col("rule")], F.lit(DEFAULT)).alias("verdict"), F.lit(None).cast("double").alias("confidence"))
+    return settled.union(urls.filter(open_ones).join(best, "known", "left").select(
+        "row", "host", "path", "rule", F.coalesce("label", F.lit(DEFAULT)).alias("verdict"), "confidence"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

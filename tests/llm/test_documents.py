@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from dockwise.llm import decontamination, passages, quality, simhash, surrogates
+from dockwise.llm import components, decontamination, passages, quality, simhash, surrogates
 
 PROSE = " ".join(f"word{i} follows" for i in range(60)) + "."
 SCHEMA = "doc_id long, text string, n_words string, row string"
@@ -56,6 +56,25 @@ def test_fingerprint_groups_match_all_pairs(spark):
     assert [r.component_id for r in rows] == [10 + g for g in group]
 
 
+def test_links_of_a_hot_node_are_split(spark):
+    tight = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {key: spark.conf.get(key, None) for key in tight}
+    try:
+        for key, value in tight.items():
+            spark.conf.set(key, value)
+        # Made-up links: one node has nine in ten of them.
+        links = spark.range(40_000, numPartitions=8).selectExpr("id + 10 as b", "if(id % 10 > 0, 1, id) as a")
+        star = components._large_star(links)
+        assert star.count() > 0
+        star.collect()
+        assert "skew=true" in star._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_large_buckets_give_the_same_groups(spark):
     rng = np.random.default_rng(6)
     start = int(rng.integers(1 << 62))
@@ -108,6 +127,14 @@ def test_excerpts_from_any_place_are_found():
         assert 1 in decontamination.find_pieces(text, index), start
 
 
+def test_short_benchmark_texts_match_as_whole_words():
+    index = decontamination.index_pieces([(1, "What is 7 times 8? 56."), (2, "yes  it is"), (3, ""), (4, "a dozen words")])
+    found = {text: set(decontamination.find_pieces(text, index)) for text in (
+        "What is 7 times 8? 56.", f"{PROSE} what is 7\ntimes 8? 56. {PROSE}", "What is 7 times 8? 560 or so",
+        "Yes it is", "yes it is so", "some a dozen words", "a dozen wordsmiths", "", PROSE)}
+    assert list(found.values()) == [{1}, {1}, set(), {2}, set(), {4}, set(), set(), set()]
+
+
 def test_fewest_edits_matches_the_full_table():
     rng = np.random.default_rng(8)
     for _ in range(60):

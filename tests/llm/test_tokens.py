@@ -154,3 +154,13 @@ def test_records_of_stored_pages(spark, tmp_path):
         (1, "conversion", "x")] * 2 + [(1, "metadata", "")] * 2 + [(2, "conversion", ""), (2, "metadata", "")]
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
     assert archive.page_records(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_hadoop_names_of_object_stores_are_understood(monkeypatch):
+    from types import SimpleNamespace
+
+    from dockwise.llm import token_files
+
+    monkeypatch.setattr(token_files, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: uri)))
+    assert token_files._place("s3a://bucket/folder") == "s3://bucket/folder"
+    assert token_files._place("hdfs://host/folder") == "hdfs://host/folder"
