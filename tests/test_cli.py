@@ -49,3 +49,17 @@ def test_ingest_command(spark, scratch, capsys):
     stored = scan_raw(spark, path, "weather").collect()
     assert [r.hourly.temperature_2m for r in stored] == [[20.0]]
     assert spark.read.parquet(f"{scratch}/zone/quarantine").first().error == "http_error"
+
+
+def test_recover_and_correct_weather_commands(spark, scratch):
+    # A made-up run that never got its forecast; another run's forecast covers the hour.
+    paths = _store_golden(scratch)
+    late = paths["weather"].replace("120000Z", "130000Z")
+    os.rename(paths["weather"], late)
+    zone = ["--raw", f"{scratch}/raw", "--processed", f"{scratch}/p"]
+    assert main(["recover", *zone]).startswith("appended 3 rows")
+    assert main(["recover", *zone]).startswith("appended 0 rows")
+    assert {r.temperature for r in scan_processed(spark, f"{scratch}/p").collect()} == {21.5}
+    assert main(["correct-weather", *zone]).endswith("with 3 rows")
+    rows = scan_processed(spark, f"{scratch}/p").collect()
+    assert {(r.weather_time, r.temperature) for r in rows} == {("2024-08-01T14:00", 23.5)}
