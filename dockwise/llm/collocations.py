@@ -11,10 +11,10 @@ then merged word by word: an entry is shuffled by its prefix and its next
 word, so the stripe of a very frequent prefix is merged by many tasks.
 
 Most pairs of words are rare, and a phrase is never more frequent than its
-pairs.  Words and pairs are therefore counted by their hashes first, and a
-bitmap of fixed size tells all tasks which may be frequent.  Stripes hold only
-those, and phrases made of such pairs.  Rare pairs that share a bit with a
-frequent one are counted for nothing, but no frequent one is missed.
+pairs.  Words and pairs are therefore counted by their hashes first, then
+three-word phrases made of frequent pairs, and bitmaps of fixed size tell all
+tasks which may be frequent.  Stripes hold only those.  Rare phrases that share
+a bit with a frequent one are counted for nothing, but no frequent one is missed.
 
 Null texts are empty, and a null language is `und`.  Every row is a document
 of its own, whatever its `doc_id`.
@@ -22,8 +22,7 @@ of its own, whatever its `doc_id`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dockwise.llm import word_runs
 from dockwise.llm.tables import documents, stored
 from dockwise.llm.word_runs import Block, WordRuns, mixed
 
@@ -39,19 +39,31 @@ MIN_COUNT = 10
 SUBSUMED_PERCENT = 50
 TOP = 2000
 BITMAP_BITS = 1 << 27
+_PART_BITS = 12  # parts of a bitmap that are counted by themselves
 _HELD = 1 << 22  # hashes that wait to be added up
-_STRIPES = "lang string, prefix string, next array<string>, n array<long>"
+_TEXTS = 512  # texts that are decoded together
+_ENTRIES = 1 << 16  # entries of stripes in one row
+_STRIPES = "lang string, prefix array<string>, next array<array<string>>, n array<array<long>>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Block]]:
-    """The words of a task's documents by language."""
+    """The words of a task's documents by language.
+
+    However many languages there are, the words that wait are few: beyond one
+    block of them, the language with the most gives its words early.
+    """
     runs: dict[str, WordRuns] = {}
     for batch in batches:
         langs = batch.column("lang")
         for lang in langs.unique():
             texts = batch.column("text").filter(pc.equal(langs, lang)).drop_null()
-            for block in runs.setdefault(lang.as_py(), WordRuns()).add("\n".join(texts.to_pylist()).encode()):
-                yield lang.as_py(), block
+            words = runs.setdefault(lang.as_py(), WordRuns())
+            for start in range(0, len(texts), _TEXTS):
+                for block in words.add("\n".join(texts.slice(start, _TEXTS).to_pylist()).encode()):
+                    yield lang.as_py(), block
+            if sum(r.size for r in runs.values()) > word_runs.BLOCK_WORDS:
+                most = max(runs, key=lambda name: runs[name].size)
+                yield most, runs[most].take()
     for lang, rest in runs.items():
         yield lang, rest.take()
 
@@ -61,10 +73,31 @@ def _place(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - BITMAP_BITS.bit_length())).astype(np.int64)
 
 
+def _known(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = _place(hashes)
+    return bitmap[place >> 3] << (place & 7).astype(np.uint8) & 128 > 0
+
+
 def _pair_hashes(block: Block, at: np.ndarray) -> np.ndarray:
     return mixed(block.hashes[at] * np.uint64(3) + block.hashes[at + 1])
 
 
+def _frequent_pairs(block: Block, bitmap: np.ndarray) -> np.ndarray:
+    """The hash of every frequent pair where it begins, 0 elsewhere."""
+    pairs = np.zeros(len(block.hashes), np.uint64)
+    whole = np.flatnonzero(block.pieces[:-1] == block.pieces[1:])
+    hashes = _pair_hashes(block, whole)
+    pairs[whole] = np.where(_known(bitmap, hashes), hashes, np.uint64(0))
+    return pairs
+
+
+def _triples(block: Block, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three-word phrases made of frequent pairs begin, and their hashes."""
+    at = block.runs(3)
+    at = at[(pairs[at] > 0) & (pairs[at + 1] > 0)]
+    return at, mixed(pairs[at] * np.uint64(5) + block.hashes[at + 2])
+
+
 def _added(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Equal hashes once, in order, with the sums of their counts."""
     found, group = np.unique(np.concatenate(hashes), return_inverse=True)
@@ -73,101 +106,111 @@ def _added(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return found, sums
 
 
-def frequent_runs(docs: DataFrame, min_count: int) -> Broadcast:
-    """A bitmap of 16 MB with a bit for the hash of every word and pair that occurs `min_count` times.
+def _frequent(docs: DataFrame, min_count: int, runs: Callable[[Block], np.ndarray]) -> Broadcast:
+    """A bitmap of 16 MB with a bit for every hash that `runs` gives `min_count` times in all blocks.
 
-    Tasks send their counts as arrays, one for each part of the bitmap, and
-    each part is added up by itself.
+    Tasks send the counts of each block as arrays, one for each part of the
+    bitmap, and each part is added up by itself.  The 32 bits after those that
+    name the part tell its hashes apart; two that agree in them at most set a
+    bit too many.
     """
-    spark = docs.sparkSession
-    parts = min(BITMAP_BITS >> 10, 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    width = BITMAP_BITS // parts
+    width = BITMAP_BITS >> _PART_BITS
+    kind = np.min_scalar_type(min_count)  # counts matter up to `min_count`
+
+    def arrays(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+        offsets = np.append(starts, len(values)) * values.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+                                     ).cast(pa.binary())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in _blocks(batches):
-            runs = np.concatenate([block.hashes[block.runs(1)], _pair_hashes(block, block.runs(2))])
-            hashes, counts = np.unique(runs, return_counts=True)
-            part = _place(hashes) // width
+            hashes, counts = np.unique(runs(block) >> np.uint64(32 - _PART_BITS), return_counts=True)
+            part = (hashes >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.diff(part, prepend=-1))
-            slices = [slice(a, b) for a, b in pairwise([*starts, len(part)])]
             yield pa.RecordBatch.from_arrays([
-                pa.array(part[starts]), pa.array([hashes[s].tobytes() for s in slices], pa.binary()),
-                pa.array([counts[s].astype(np.int64).tobytes() for s in slices], pa.binary())],
-                names=["part", "hashes", "counts"])
+                pa.array(part[starts]), arrays(hashes.astype(np.uint32), starts),
+                arrays(np.minimum(counts, min_count).astype(kind), starts)], names=["part", "hashes", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        hashes, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for batch in batches:
-            for name, held, kind in (("hashes", hashes, np.uint64), ("counts", counts, np.int64)):
-                held += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(name)]
+            for name, held, dtype in (("hashes", hashes, np.uint32), ("counts", counts, kind)):
+                held += [np.frombuffer(v.as_buffer(), dtype) for v in batch.column(name)]
             if sum(map(len, hashes[1:])) > _HELD + len(hashes[0]):
                 hashes, counts = ([sums] for sums in _added(hashes, counts))
         sums, counts = _added(hashes, counts)
         bits = np.zeros(width, bool)
-        bits[_place(sums[counts >= min_count]) % width] = True
+        bits[sums[counts >= min_count] // np.uint32((1 << 32) // width)] = True
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits).tobytes()])],
                                          names=["part", "bits"])
 
     found = docs.mapInArrow(count, "part long, hashes binary, counts binary").groupBy("part").applyInArrow(
         add, "part long, bits binary")
-    bitmap = np.zeros((parts, width // 8), np.uint8)
+    bitmap = np.zeros((1 << _PART_BITS, width // 8), np.uint8)
     for row in found.collect():
         bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
-    return spark.sparkContext.broadcast(bitmap.ravel())
+    return docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
 
+def frequent_runs(docs: DataFrame, min_count: int) -> tuple[Broadcast, Broadcast]:
+    """Bitmaps of the words and pairs, and of the three-word phrases, that occur `min_count` times."""
+    pairs = _frequent(docs, min_count, lambda block: np.concatenate(
+        [block.hashes[block.runs(1)], _pair_hashes(block, block.runs(2))]))
+    return pairs, _frequent(docs, min_count, lambda block: _triples(block, _frequent_pairs(block, pairs.value))[1])
 
-def _stripes(lang: str, prefixes: pa.Array, prefix: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    """Entries ordered by prefix as one row for each prefix."""
-    starts = np.append(0, np.flatnonzero(prefix[1:] != prefix[:-1]) + 1)[:len(prefix)]
+
+def _row(lang: str, prefixes: pa.Array, prefix: np.ndarray, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """Entries ordered by prefix as stripes, all in one row."""
+    starts = np.append(0, np.flatnonzero(prefix[1:] != prefix[:-1]) + 1)
     offsets = pa.array(np.append(starts, len(prefix)), pa.int32())
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang] * len(starts), pa.string()), prefixes.take(pa.array(starts)),
-        pa.ListArray.from_arrays(offsets, words), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
-    ], names=["lang", "prefix", "next", "n"])
+    stripes = [prefixes.take(pa.array(starts)), pa.ListArray.from_arrays(offsets, words),
+               pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *(
+        pa.ListArray.from_arrays(pa.array([0, len(starts)], pa.int32()), column) for column in stripes)],
+                                      names=["lang", "prefix", "next", "n"])
+
 
+def _stripes(lang: str, block: Block, size: int, at: np.ndarray, hashes: np.ndarray, prefixes: np.ndarray
+             ) -> Iterator[pa.RecordBatch]:
+    """The stripes of phrases of `size` words that begin `at` these places and have these `hashes`."""
+    _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    order = np.argsort(prefixes[at[first]], kind="stable")
+    at, counts = at[first[order]], counts[order]
+    for start in range(0, len(at), _ENTRIES):
+        part = at[start:start + _ENTRIES]
+        names = [block.words(part + i) for i in range(size - 1)] or [pa.array([""] * len(part))]
+        yield _row(lang, pc.binary_join_element_wise(*names, " "), prefixes[part], block.words(part + size - 1),
+                   counts[start:start + _ENTRIES])
 
-def count_stripes(docs: DataFrame, frequent: Broadcast) -> DataFrame:
-    """The stripes of frequent words and pairs as counted by each task (`lang`, `prefix`, `next`, `n`).
+
+def count_stripes(docs: DataFrame, frequent: tuple[Broadcast, Broadcast]) -> DataFrame:
+    """The stripes of frequent words and phrases as counted by each task (`lang`, and arrays of `prefix`, `next`, `n`).
 
     All words of a language are counted under the prefix null.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
-
-        def known(hashes: np.ndarray) -> np.ndarray:
-            place = _place(hashes)
-            return bitmap[place >> 3] << (place & 7).astype(np.uint8) & 128 > 0
-
+        bitmap, longer = (f.value for f in frequent)
         for lang, block in _blocks(batches):
             new = block.runs(1)
             if not len(new):
                 continue
-            yield _stripes(lang, pa.array([None], pa.string()), np.zeros(1, int), pa.array([""]), np.array([len(new)]))
-            new = new[known(block.hashes[new])]
-            _, first, counts = np.unique(block.hashes[new], return_index=True, return_counts=True)
-            yield _stripes(lang, pa.array([""] * len(first)), np.zeros(len(first), int), block.words(new[first]), counts)
-            # The hash of every frequent pair where it begins, 0 elsewhere.
-            pairs = np.zeros(len(block.hashes), np.uint64)
-            whole = np.flatnonzero(block.pieces[:-1] == block.pieces[1:])
-            hashes = _pair_hashes(block, whole)
-            pairs[whole] = np.where(known(hashes), hashes, np.uint64(0))
-            for size, prefixes in ((2, block.hashes), (3, pairs)):
-                at = block.runs(size)
-                at = at[(pairs[at] > 0) & (pairs[at + size - 2] > 0)]
-                _, first, counts = np.unique(mixed(prefixes[at] * np.uint64(5) + block.hashes[at + size - 1]),
-                                             return_index=True, return_counts=True)
-                order = np.argsort(prefixes[at[first]], kind="stable")
-                at, counts = at[first[order]], counts[order]
-                names = block.words(at)
-                if size == 3:
-                    names = pc.binary_join_element_wise(names, block.words(at + 1), " ")
-                yield _stripes(lang, names, prefixes[at], block.words(at + size - 1), counts)
+            yield _row(lang, pa.array([None], pa.string()), np.zeros(1, int), pa.array([""]), np.array([len(new)]))
+            new = new[_known(bitmap, block.hashes[new])]
+            yield from _stripes(lang, block, 1, new, block.hashes[new], np.zeros(len(block.hashes), bool))
+            pairs = _frequent_pairs(block, bitmap)
+            two = block.runs(2)
+            two = two[pairs[two] > 0]
+            yield from _stripes(lang, block, 2, two, pairs[two], block.hashes)
+            three, hashes = _triples(block, pairs)
+            known = _known(longer, hashes)
+            yield from _stripes(lang, block, 3, three[known], hashes[known], pairs)
     return docs.mapInArrow(run, _STRIPES)
 
 
 def _merged(stripes: DataFrame) -> DataFrame:
     """The entries of all stripes (`lang`, `prefix`, `word`, `n`), added up."""
-    entries = stripes.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")).alias("word", "n"))
+    single = stripes.select("lang", F.inline(F.arrays_zip("prefix", "next", "n")).alias("prefix", "next", "n"))
+    entries = single.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")).alias("word", "n"))
     return entries.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,7 @@ class WordRuns:
     def _split(self, data: bytes) -> None:
         values = np.frombuffer(data, np.uint8)
         breaks = _BREAKS[values]
-        edges = np.flatnonzero(np.diff(breaks == 0, prepend=False, append=False))
+        edges = np.flatnonzero(np.diff(breaks == 0, prepend=False, append=False)).astype(np.int32)
         starts, ends = edges[::2], edges[1::2]
         # Few different lengths, so that the powers are made once.
         length = max(2 * CHUNK_BYTES, 1 << len(values).bit_length())
@@ -100,10 +101,10 @@ class WordRuns:
 
     def take(self) -> Block:
         """All words since the last block."""
-        shifts = np.cumsum([0] + [len(p[0]) for p in self.parts])
+        shifts = accumulate((len(p[0]) for p in self.parts), initial=0)
         data = b"".join(p[0] for p in self.parts)
         shifted = [(p[1] + shift, p[2] + shift) for p, shift in zip(self.parts, shifts, strict=False)]
-        starts, ends = (np.concatenate([s[i] for s in shifted] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        starts, ends = (np.concatenate([s[i] for s in shifted] or [np.zeros(0, np.int32)]) for i in (0, 1))
         hashes, pieces = (np.concatenate([p[i] for p in self.parts] or [np.zeros(0, kind)])
                           for i, kind in ((3, np.uint64), (4, np.int64)))
         block = Block(data, starts, ends, hashes, pieces, self.seen)

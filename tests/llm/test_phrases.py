@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from dockwise.llm import collocations, word_runs
 
@@ -83,3 +84,25 @@ def test_runs_are_counted_once_across_blocks(monkeypatch):
             at = block.runs(size)
             found.update(zip(*(block.words(at + i).to_pylist() for i in range(size)), strict=True))
         assert found == Counter(tuple(p[i:i + size]) for p in pieces for i in range(len(p) - size + 1))
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_sent(spark):
+    texts = ["red fox"] * 5 + ["fox den"] * 5 + ["red fox den"] + ["old red fox"] * 4
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(3)
+    rows = collocations.count_stripes(docs, collocations.frequent_runs(docs, 4)).collect()
+    sent = {(prefix, word) for r in rows for prefix, words in zip(r.prefix, r.next, strict=True) for word in words}
+    assert ("old red", "fox") in sent and ("red", "fox") in sent and ("red fox", "den") not in sent
+
+
+def test_few_words_wait_however_many_languages_there_are(monkeypatch):
+    monkeypatch.setattr(word_runs, "BLOCK_WORDS", 50)
+    read = []
+
+    def batches():
+        for i in range(100):
+            read.append(i)
+            yield pa.RecordBatch.from_pydict({"text": ["one two three four five"] * 2, "lang": [f"language {i}"] * 2})
+    blocks = collocations._blocks(batches())
+    next(blocks)
+    assert len(read) <= 6
+    assert 1 + sum(1 for _ in blocks) >= 100
