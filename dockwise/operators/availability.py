@@ -1,10 +1,11 @@
 """Availability analytics over stored readings.
 
 Most reports count a repeated append once: they start from the distinct
-stored rows.  `distinct()` is planned as a partial aggregation before the
-shuffle, so the many identical copies of a repeatedly appended snapshot
-collapse inside each map task instead of all landing on one reducer; the
-grouped aggregates that follow are again partially aggregated per task.
+stored rows.  Only snapshots with several rows of one station can hold a row
+twice, so only theirs are compared, and a report reads just the columns it
+needs of all others.  Copies collapse inside each map task before the shuffle
+instead of all landing on one reducer; the grouped aggregates that follow are
+again partially aggregated per task.
 """
 
 from __future__ import annotations
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.labels import label_instant
 from dockwise.schemas import PARTITION_COLUMNS, PROCESSED_COLUMNS
+from dockwise.session import written
 
 LOCAL_ZONE = "Europe/Paris"
 
+# A list of this many snapshot ids takes a few MB in each executor.
+MAX_BROADCAST_SNAPSHOTS = 200_000
+
 
 def _bikes() -> Column:
     return F.col("num_bikes_available")
@@ -132,9 +137,30 @@ def capacity_violations(readings: DataFrame) -> DataFrame:
                     "num_docks_available", "capacity", (total - F.col("capacity")).alias("excess")))
 
 
+def _by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of snapshots that have one row per station, and those of all others."""
+    several = rows.groupBy("snapshot_id", "station_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ids = written(several.select(F.col("snapshot_id").alias("_repeated")).distinct(), "repeated")
+    if ids.count() <= MAX_BROADCAST_SNAPSHOTS:
+        ids = F.broadcast(ids)
+    same = F.col("snapshot_id").eqNullSafe(F.col("_repeated"))
+    return rows.join(ids, same, "left_anti"), rows.join(ids, same, "left_semi")
+
+
+def _copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PROCESSED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def row_copies(rows: DataFrame) -> DataFrame:
     """Each distinct stored row (all columns, nulls equal) with its number of copies."""
-    return rows.groupBy(*PROCESSED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    single, repeated = _by_repeats(rows)
+    return single.withColumn("copies", F.lit(1).cast("long")).unionByName(_copies(repeated))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct stored row once."""
+    single, repeated = _by_repeats(rows)
+    return single.unionByName(repeated.distinct())
 
 
 def partition_counts(rows: DataFrame) -> DataFrame:
@@ -147,7 +173,7 @@ def partition_counts(rows: DataFrame) -> DataFrame:
 
 def repeated_appends(rows: DataFrame) -> DataFrame:
     """Snapshots with at least one row stored two or more times."""
-    return (row_copies(rows).groupBy("snapshot_id")
+    return (_copies(_by_repeats(rows)[1]).groupBy("snapshot_id")
             .agg(F.sum("copies").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_distinct_rows"),
                  F.max("copies").alias("max_copies"))

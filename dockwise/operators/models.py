@@ -20,9 +20,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockwise.session import written
 
 
 def _next() -> Column:
@@ -39,30 +40,31 @@ def hourly_station_values(readings: DataFrame, value: Column, name: str) -> Data
 
 def _pairs(hourly: DataFrame, name: str) -> DataFrame:
     """(station, H) with the value at H and, when they exist, at H + 1 and H - 1."""
-    nxt = hourly.select("station_id", (F.col("hour_match") - _next()).alias("hour_match"),
-                        F.col(name).alias("next_value"))
-    earlier = hourly.select("station_id", (F.col("hour_match") + _next()).alias("hour_match"),
-                            F.col(name).alias("previous"))
-    keys = ["station_id", "hour_match"]
-    return hourly.join(nxt, keys, "left").join(earlier, keys, "left").withColumnRenamed(name, "value")
-
-
-def _profiles(train_hourly: DataFrame, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    hod = F.hour("hour_match").alias("hod")
-    station_hod = train_hourly.groupBy("station_id", hod).agg(F.avg(name).alias("station_hod"))
-    station_all = train_hourly.groupBy("station_id").agg(F.avg(name).alias("station_all"))
-    network_hod = train_hourly.groupBy(hod).agg(F.avg(name).alias("network_hod"),
-                                                F.avg("temperature").alias("usual_temperature"))
-    return station_hod, station_all, network_hod
-
-
-def _features(pairs: DataFrame, profiles: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    station_hod, station_all, network_hod = profiles
+    order = Window.partitionBy("station_id").orderBy("hour_match")
+    hour = F.col("hour_match")
+    return hourly.withColumns({
+        "next_value": F.when(F.lead(hour).over(order) == hour + _next(), F.lead(name).over(order)),
+        "previous": F.when(F.lag(hour).over(order) == hour - _next(), F.lag(name).over(order)),
+    }).withColumnRenamed(name, "value")
+
+
+def _profiles(train_hourly: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Typical values of each station, by hour of day (`station_hods`) and overall, and of the network."""
+    hod = F.hour("hour_match")
+    stations = train_hourly.groupBy("station_id").agg(
+        F.avg(name).alias("station_all"),
+        F.array(*(F.avg(F.when(hod == h, F.col(name))) for h in range(24))).alias("station_hods"))
+    network_hod = train_hourly.groupBy(hod.alias("hod")).agg(F.avg(name).alias("network_hod"),
+                                                            F.avg("temperature").alias("usual_temperature"))
+    return stations, network_hod
+
+
+def _features(pairs: DataFrame, profiles: tuple[DataFrame, DataFrame]) -> DataFrame:
+    stations, network_hod = profiles
     out = pairs.withColumn("hod", F.hour("hour_match")).withColumn("next_hod", F.hour(F.col("hour_match") + _next()))
-    out = (out.join(station_hod, ["station_id", "hod"], "left")
-           .join(station_hod.withColumnRenamed("hod", "next_hod").withColumnRenamed("station_hod", "station_next_hod"),
-                 ["station_id", "next_hod"], "left")
-           .join(station_all, "station_id", "left")
+    out = (out.join(stations, "station_id", "left")
+           .withColumn("station_hod", F.col("station_hods")[F.col("hod")])
+           .withColumn("station_next_hod", F.col("station_hods")[F.col("next_hod")])
            .join(F.broadcast(network_hod), "hod", "left")
            .join(F.broadcast(network_hod.drop("usual_temperature").withColumnRenamed("hod", "next_hod")
                              .withColumnRenamed("network_hod", "network_next_hod")), "next_hod", "left"))
@@ -79,13 +81,14 @@ FEATURES = ["value", "previous", "temperature", "station_hod", "station_next_hod
 
 
 def _split(hourly: DataFrame, name: str, cutoff: str):
+    """Training and test rows.  Hours and features are stored, so that learning,
+    which reads them many times, never repeats the work before it."""
     cut = F.lit(cutoff).cast("timestamp")
-    train_hourly = hourly.where(F.col("hour_match") < cut)
-    profiles = _profiles(train_hourly, name)
-    pairs = _pairs(hourly, name).where(F.col("next_value").isNotNull())
+    hourly = written(hourly, "station-hours")
+    profiles = _profiles(hourly.where(F.col("hour_match") < cut), name)
+    rows = written(_features(_pairs(hourly, name).where(F.col("next_value").isNotNull()), profiles), "next-hours")
     # Training pairs end before the cut-off: their next hour is known then.
-    train = _features(pairs.where(F.col("hour_match") + _next() < cut), profiles)
-    test = _features(pairs.where(F.col("hour_match") >= cut), profiles)
+    train, test = rows.where(F.col("hour_match") + _next() < cut), rows.where(F.col("hour_match") >= cut)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     return assembler.transform(train), assembler.transform(test)
 

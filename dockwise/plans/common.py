@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockwise.operators.availability import distinct_rows
 from dockwise.schemas import PROCESSED_COLUMNS
 from dockwise.session import configure
 from dockwise.sources.processed import scan_processed
@@ -42,4 +43,4 @@ def processed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stored rows: a repeated append counts once."""
-    return processed(spark, tables_dir).distinct()
+    return distinct_rows(processed(spark, tables_dir))

@@ -1,7 +1,11 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from dockwise.operators import availability as A
 from dockwise.plans import processed_reports as P
-from dockwise.schemas import PROCESSED_COLUMNS
+from dockwise.schemas import PROCESSED, PROCESSED_COLUMNS
 from tests.oracle import assert_same
 
 NAMES = ["scan_processed", "filter_snapshot", "station_hourly_availability", "network_snapshot_totals",
@@ -33,3 +37,21 @@ def test_missing_table_reads_as_empty(spark, scratch):
 def test_filter_snapshot_is_pushed_to_the_scan(spark, small):
     plan = P.filter_snapshot(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in plan
+
+
+def _readings(spark, rows):
+    """Stored rows that are null but for snapshot, station and bikes."""
+    df = spark.createDataFrame(rows, "snapshot_id string, station_id bigint, num_bikes_available bigint")
+    return df.select(*(c if c in df.columns else F.lit(None).cast(PROCESSED[c].dataType).alias(c) for c in PROCESSED_COLUMNS))
+
+
+def test_only_snapshots_that_name_a_station_again_are_compared(spark):
+    rows = [("a", 1, 5), ("a", 2, 5), ("b", 1, 5), ("b", 1, 5), ("b", 1, 6), ("b", 2, 0), (None, 1, 1), (None, 1, 1),
+            ("c", None, 1), ("c", None, 1), ("d", None, None)]
+    stored = _readings(spark, rows)
+    single, repeated = A._by_repeats(stored)
+    assert {r.snapshot_id for r in single.collect()} == {"a", "d"}
+    assert {r.snapshot_id for r in repeated.collect()} == {"b", None, "c"}
+    copies = {(r.snapshot_id, r.station_id, r.num_bikes_available): r.copies for r in A.row_copies(stored).collect()}
+    assert copies == Counter(rows)
+    assert Counter(A.distinct_rows(stored).collect()) == Counter(stored.distinct().collect())
