@@ -103,11 +103,26 @@ def merge_station_history(candidates: DataFrame, instants: DataFrame, new_info_d
     return merged_candidates, merged_instants, dimension
 
 
+def files_with_latest(docs: DataFrame, time: Column) -> DataFrame:
+    """The station files among which every station's entry of the greatest `time` is.
+
+    These are few, so that only their entries have to be compared in full.
+    Files with an equal `time` are kept or left out together.
+    """
+    # The time is read once per file, before its stations are listed.
+    files = docs.select(time.alias("_last"), F.col("data.data.stations.station_id").alias("ids"))
+    seen = files.select("_last", F.explode("ids").alias("station_id"))
+    last = (seen.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(F.max("_last").alias("_last"))
+            .select("_last").distinct())
+    return docs.join(F.broadcast(last), time.eqNullSafe(F.col("_last")), "left_semi")
+
+
 def latest_listings(info_docs: DataFrame, fields: list[str]) -> DataFrame:
     """`fields` of each station's latest listing: its first entry (array
     order) in the info file that arrived last among those listing it (ties:
     larger path)."""
-    flat = (flatten_info(info_docs, with_position=True, fields=["station_id", *fields])
+    files = files_with_latest(info_docs, F.col("file_modification_time"))
+    flat = (flatten_info(files, with_position=True, fields=["station_id", *fields])
             .where(F.col("station_id").isNotNull()))
     order = F.struct(F.col("file_modification_time"), F.col("file_path"), (-F.col("position")).alias("p"))
     picked = flat.groupBy("station_id").agg(F.max_by(F.struct(*fields), order).alias("entry"))
@@ -152,6 +167,13 @@ def state_candidates(status_docs: DataFrame) -> DataFrame:
                     F.struct(*STATE_VALUES).alias("entry")))
 
 
+def current_state(status_docs: DataFrame) -> DataFrame:
+    """Each station's entry in the status file with the latest label."""
+    readable = status_docs.where(label_instant(F.col("metadata.collected_at")).isNotNull())
+    files = files_with_latest(readable, label_instant(F.col("metadata.collected_at")))
+    return state_rows(latest_state(state_candidates(files)))
+
+
 def latest_state(candidates: DataFrame) -> DataFrame:
     """Per station, the entry with the greatest (instant, arrival, path,
     position): the last entry of the status file with the latest label.

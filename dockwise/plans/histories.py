@@ -31,7 +31,7 @@ def station_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_station_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's reading from the most recent status file."""
-    return H.state_rows(H.latest_state(H.state_candidates(docs(spark, tables_dir, "status"))))
+    return H.current_state(docs(spark, tables_dir, "status"))
 
 
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def latest_forecast_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_station_board(spark: SparkSession, status: DataFrame, info: DataFrame, weather: DataFrame,
                           root: str) -> DataFrame:
     """Publish the availability of every station, for a service to read, and return it."""
-    board = H.station_board(H.state_rows(H.latest_state(H.state_candidates(status))),
-                            H.latest_listings(info, ["name", "capacity", "lat", "lon"]), H.latest_forecasts(weather))
+    board = H.station_board(H.current_state(status), H.latest_listings(info, ["name", "capacity", "lat", "lon"]), H.latest_forecasts(weather))
     publish(board, root)
     return read_published(spark, root)
 

@@ -63,3 +63,15 @@ def test_tables_without_a_field_can_be_read(spark, small, scratch):
         table.write.parquet(f"{scratch}/{feed}_docs.parquet")
     rows = enriched_readings(spark, scratch)
     assert rows.where("name is not null").count() > 0 and rows.where("capacity is not null").count() == 0
+
+
+def test_latest_entries_are_sought_in_few_files(spark):
+    files = [(f"snapshot_202410{day:02}T000000Z.json", f"2024-10-{day:02}T00:00:00+00:00", stations)
+             for day, stations in ((1, [1, 2, 3]), (2, [1, 2, 3]), (3, [1, 2]), (4, [1]), (5, []), (6, None), (7, [None]))]
+    docs = spark.createDataFrame(
+        [(p, label, ({"collected_at": label}), ({"data": {"stations": s and [{"station_id": i} for i in s]}}))
+         for p, label, s in files],
+        "file_path string, label string, metadata struct<collected_at:string>, "
+        "data struct<data:struct<stations:array<struct<station_id:bigint>>>>")
+    found = H.files_with_latest(docs, F.col("label")).select("label").collect()
+    assert sorted(r.label[8:10] for r in found) == ["02", "03", "04"]
