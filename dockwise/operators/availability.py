@@ -3,9 +3,11 @@
 Most reports count a repeated append once: they start from the distinct
 stored rows.  Only snapshots with several rows of one station can hold a row
 twice, so only theirs are compared, and a report reads just the columns it
-needs of all others.  Copies collapse inside each map task before the shuffle
-instead of all landing on one reducer; the grouped aggregates that follow are
-again partially aggregated per task.
+needs of all others.  These snapshots are found by one bit per station, so a
+snapshot takes a few dozen short rows of the shuffle, however many stations it
+has.  Copies collapse inside each map task before the shuffle instead of all
+landing on one reducer; the grouped aggregates that follow are again partially
+aggregated per task.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from dockwise.session import written
 
 LOCAL_ZONE = "Europe/Paris"
 
-# A list of this many snapshot ids takes a few MB in each executor.
-MAX_BROADCAST_SNAPSHOTS = 200_000
+# A list of this many snapshot or station ids takes a few MB in each executor.
+MAX_BROADCAST_IDS = 200_000
 
 
 def _bikes() -> Column:
@@ -137,12 +139,30 @@ def capacity_violations(readings: DataFrame) -> DataFrame:
                     "num_docks_available", "capacity", (total - F.col("capacity")).alias("excess")))
 
 
+def _listed(ids: DataFrame, purpose: str) -> DataFrame:
+    """Ids kept in the shared folder, and sent to every executor unless there are too many."""
+    ids = written(ids, purpose)
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def _station_blocks(rows: DataFrame) -> DataFrame:
+    """Per snapshot and `block` of 64 stations: rows (`n`), and a bit for each station (`bits`).
+
+    Rows without a station share a bit of a block of their own.
+    """
+    stations = rows.select(F.col("station_id").alias("_station")).where("_station is not null").distinct()
+    numbers = _listed(stations.orderBy("_station").withColumn("_number", F.monotonically_increasing_id()), "stations")
+    numbered = rows.select("snapshot_id", "station_id").join(numbers, F.col("station_id") == F.col("_station"), "left")
+    return (numbered.select("snapshot_id", F.coalesce("_number", F.lit(-1)).alias("_number"))
+            .groupBy("snapshot_id", F.shiftright("_number", 6).alias("block"))
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, int(_number & 63))")).alias("bits")))
+
+
 def _by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of snapshots that have one row per station, and those of all others."""
-    several = rows.groupBy("snapshot_id", "station_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ids = written(several.select(F.col("snapshot_id").alias("_repeated")).distinct(), "repeated")
-    if ids.count() <= MAX_BROADCAST_SNAPSHOTS:
-        ids = F.broadcast(ids)
+    # A block with more rows than bits names a station again.
+    several = _station_blocks(rows).where(F.col("n") > F.bit_count("bits"))
+    ids = _listed(several.select(F.col("snapshot_id").alias("_repeated")).distinct(), "repeated")
     same = F.col("snapshot_id").eqNullSafe(F.col("_repeated"))
     return rows.join(ids, same, "left_anti"), rows.join(ids, same, "left_semi")
 

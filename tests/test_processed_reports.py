@@ -55,3 +55,13 @@ def test_only_snapshots_that_name_a_station_again_are_compared(spark):
     copies = {(r.snapshot_id, r.station_id, r.num_bikes_available): r.copies for r in A.row_copies(stored).collect()}
     assert copies == Counter(rows)
     assert Counter(A.distinct_rows(stored).collect()) == Counter(stored.distinct().collect())
+
+
+def test_a_snapshot_is_compared_by_one_short_row_for_64_stations(spark):
+    once = [("a", station, 0) for station in range(1000, 1128)] + [("a", None, 0)]
+    twice = [("b", station, 0) for station in range(1000, 1064)] + [("b", 1063, 1)]
+    stored = _readings(spark, once + twice)
+    blocks = [(r.snapshot_id, r.n, r.bits.bit_count() if r.bits >= 0 else 64 - (~r.bits).bit_count())
+              for r in A._station_blocks(stored).collect()]
+    assert sorted(blocks) == [("a", 1, 1), ("a", 64, 64), ("a", 64, 64), ("b", 65, 64)]
+    assert {r.snapshot_id for r in A._by_repeats(stored)[1].collect()} == {"b"}
