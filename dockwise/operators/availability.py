@@ -29,6 +29,31 @@ def _bikes() -> Column:
     return F.col("num_bikes_available")
 
 
+def _listed(ids: DataFrame, purpose: str) -> DataFrame:
+    """Ids kept in the shared folder, and sent to every executor unless there are too many."""
+    ids = written(ids, purpose)
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def _with_bits(rows: DataFrame, column: str) -> DataFrame:
+    """Add `block` and `bit`: each value of `column` is one bit of a block of 64.
+
+    Values that follow each other share blocks, so distinct values are
+    counted from few short rows.  Rows without a value share a bit of a block
+    of their own.
+    """
+    values = rows.select(F.col(column).alias("_value")).where("_value is not null").distinct()
+    numbers = _listed(values.orderBy("_value").withColumn("_number", F.monotonically_increasing_id()), "numbers")
+    number = F.coalesce("_number", F.lit(-1))
+    return (rows.join(numbers, F.col(column) == F.col("_value"), "left").withColumn("_number", number)
+            .select(*rows.columns, F.shiftright("_number", 6).alias("block"),
+                    F.expr("shiftleft(1L, int(_number & 63))").alias("bit")))
+
+
+def _n_bits(bits: str) -> Column:
+    return F.coalesce(F.sum(F.bit_count(bits)), F.lit(0))
+
+
 def station_hourly_availability(readings: DataFrame) -> DataFrame:
     """Per station and UTC hour: readings, mean, min and max free bikes, mean docks."""
     return (readings.where(F.col("station_id").isNotNull() & F.col("hour_match").isNotNull())
@@ -42,13 +67,15 @@ def station_hourly_availability(readings: DataFrame) -> DataFrame:
 
 def network_snapshot_totals(readings: DataFrame) -> DataFrame:
     """Per snapshot: its hour, reporting and installed stations, free bikes and docks."""
-    return (readings.groupBy("snapshot_id")
-            .agg(F.min("hour_match").alias("hour_match"),
-                 F.count_distinct("station_id").alias("n_stations"),
-                 F.coalesce(F.sum("num_bikes_available"), F.lit(0)).alias("total_bikes"),
-                 F.coalesce(F.sum("num_docks_available"), F.lit(0)).alias("total_docks"),
-                 F.count_distinct(F.when(F.col("is_installed") == 1, F.col("station_id")))
-                  .alias("installed_stations")))
+    known = F.col("station_id").isNotNull()
+    blocks = _with_bits(readings, "station_id").groupBy("snapshot_id", "block").agg(
+        F.min("hour_match").alias("hour_match"), F.sum(_bikes()).alias("bikes"),
+        F.sum("num_docks_available").alias("docks"), F.bit_or(F.when(known, F.col("bit"))).alias("stations"),
+        F.bit_or(F.when(known & (F.col("is_installed") == 1), F.col("bit"))).alias("installed"))
+    return blocks.groupBy("snapshot_id").agg(
+        F.min("hour_match").alias("hour_match"), _n_bits("stations").alias("n_stations"),
+        F.coalesce(F.sum("bikes"), F.lit(0)).alias("total_bikes"),
+        F.coalesce(F.sum("docks"), F.lit(0)).alias("total_docks"), _n_bits("installed").alias("installed_stations"))
 
 
 def empty_full_share_hourly(readings: DataFrame) -> DataFrame:
@@ -139,23 +166,10 @@ def capacity_violations(readings: DataFrame) -> DataFrame:
                     "num_docks_available", "capacity", (total - F.col("capacity")).alias("excess")))
 
 
-def _listed(ids: DataFrame, purpose: str) -> DataFrame:
-    """Ids kept in the shared folder, and sent to every executor unless there are too many."""
-    ids = written(ids, purpose)
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def _station_blocks(rows: DataFrame) -> DataFrame:
-    """Per snapshot and `block` of 64 stations: rows (`n`), and a bit for each station (`bits`).
-
-    Rows without a station share a bit of a block of their own.
-    """
-    stations = rows.select(F.col("station_id").alias("_station")).where("_station is not null").distinct()
-    numbers = _listed(stations.orderBy("_station").withColumn("_number", F.monotonically_increasing_id()), "stations")
-    numbered = rows.select("snapshot_id", "station_id").join(numbers, F.col("station_id") == F.col("_station"), "left")
-    return (numbered.select("snapshot_id", F.coalesce("_number", F.lit(-1)).alias("_number"))
-            .groupBy("snapshot_id", F.shiftright("_number", 6).alias("block"))
-            .agg(F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1L, int(_number & 63))")).alias("bits")))
+    """Per snapshot and block of 64 stations: rows (`n`), and a bit for each station (`bits`)."""
+    return (_with_bits(rows.select("snapshot_id", "station_id"), "station_id").groupBy("snapshot_id", "block")
+            .agg(F.count(F.lit(1)).alias("n"), F.bit_or("bit").alias("bits")))
 
 
 def _by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

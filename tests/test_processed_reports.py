@@ -65,3 +65,15 @@ def test_a_snapshot_is_compared_by_one_short_row_for_64_stations(spark):
               for r in A._station_blocks(stored).collect()]
     assert sorted(blocks) == [("a", 1, 1), ("a", 64, 64), ("a", 64, 64), ("b", 65, 64)]
     assert {r.snapshot_id for r in A._by_repeats(stored)[1].collect()} == {"b"}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stations_of_a_snapshot_are_counted_without_multiplying_rows(spark):
+    rows = [("a", station, 1) for station in range(70)] + [("a", 3, 2), ("a", None, 4), ("b", None, None)]
+    totals = A.network_snapshot_totals(_readings(spark, rows).withColumn("is_installed", F.col("station_id") % 2))
+    assert "Expand" not in _plan(totals)
+    assert {(r.snapshot_id, r.n_stations, r.total_bikes, r.total_docks, r.installed_stations) for r in totals.collect()} == {
+        ("a", 70, 76, 0, 35), ("b", 0, 0, 0, 0)}
