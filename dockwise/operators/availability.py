@@ -21,8 +21,8 @@ from dockwise.session import written
 
 LOCAL_ZONE = "Europe/Paris"
 
-# A list of this many snapshot or station ids takes a few MB in each executor.
-MAX_BROADCAST_IDS = 200_000
+# A list of this many snapshot or station ids takes some tens of MB in each executor.
+MAX_BROADCAST_IDS = 500_000
 
 
 def _bikes() -> Column:
@@ -138,12 +138,15 @@ def station_weekly_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataF
 def station_daily_summary(readings: DataFrame) -> DataFrame:
     """Per station and UTC day: snapshots, free-bike range and mean, empty snapshots."""
     kept = readings.where(F.col("station_id").isNotNull() & F.col("hour_match").isNotNull())
-    return (kept.groupBy("station_id", F.to_date("hour_match").alias("day"))
-            .agg(F.count_distinct("snapshot_id").alias("n_snapshots"),
-                 F.min(_bikes()).alias("min_bikes"),
-                 F.max(_bikes()).alias("max_bikes"),
-                 F.avg(_bikes()).alias("avg_bikes"),
-                 F.count_distinct(F.when(_bikes() == 0, F.col("snapshot_id"))).alias("empty_snapshots")))
+    needed = kept.select("station_id", F.to_date("hour_match").alias("day"), "snapshot_id", _bikes().alias("bikes"))
+    known = F.col("snapshot_id").isNotNull()
+    blocks = _with_bits(needed, "snapshot_id").groupBy("station_id", "day", "block").agg(
+        F.bit_or(F.when(known, F.col("bit"))).alias("snapshots"),
+        F.bit_or(F.when(known & (F.col("bikes") == 0), F.col("bit"))).alias("empty"),
+        F.min("bikes").alias("least"), F.max("bikes").alias("most"), F.sum("bikes").alias("total"), F.count("bikes").alias("n"))
+    return blocks.groupBy("station_id", "day").agg(
+        _n_bits("snapshots").alias("n_snapshots"), F.min("least").alias("min_bikes"), F.max("most").alias("max_bikes"),
+        F.try_divide(F.sum("total"), F.sum("n")).alias("avg_bikes"), _n_bits("empty").alias("empty_snapshots"))
 
 
 def availability_by_grid_cell(readings: DataFrame, cells_per_degree: int = 100) -> DataFrame:

@@ -77,3 +77,12 @@ def test_stations_of_a_snapshot_are_counted_without_multiplying_rows(spark):
     assert "Expand" not in _plan(totals)
     assert {(r.snapshot_id, r.n_stations, r.total_bikes, r.total_docks, r.installed_stations) for r in totals.collect()} == {
         ("a", 70, 76, 0, 35), ("b", 0, 0, 0, 0)}
+
+
+def test_snapshots_of_a_day_are_counted_without_multiplying_rows(spark):
+    rows = [(f"s{i:03}", 1, i % 3) for i in range(100)] + [("s000", 1, 5), (None, 1, None), ("s000", 2, None)]
+    hour = F.lit("2024-10-01 05:00:00").cast("timestamp")
+    days = A.station_daily_summary(_readings(spark, rows).withColumn("hour_match", hour))
+    assert "Expand" not in _plan(days)
+    assert {(r.station_id, r.n_snapshots, r.min_bikes, r.max_bikes, r.avg_bikes, r.empty_snapshots)
+            for r in days.collect()} == {(1, 100, 0, 5, 104 / 101, 34), (2, 1, None, None, None, 0)}
