@@ -3,7 +3,8 @@
 Only the number of pieces of each length is planned: best fit, longest
 first, runs over this histogram, whose size the sequence length bounds.
 Each planned slot has a rank within its length, and every piece takes the
-slot of its own rank.
+slot of its own rank.  The task that writes pieces counts those of each length,
+so ranks follow from these counts, and the pieces themselves are not moved.
 
 A null or empty text is a document with only its end id; repeated rows are
 packed each; an empty table gives an empty result.
@@ -12,6 +13,7 @@ packed each; an empty table gives an empty result.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from dockwise.llm.tables import documents, stored
 from dockwise.llm.tokens import tokenizer_file, word_encoder
 
 CAPACITY = 4096
-# Pieces of one length that a single task ranks.
+# Pieces that a task ranks at a time.
 RANKED_TOGETHER = 50_000
 _DOCS_PER_FRAME = 500
 
@@ -100,25 +102,34 @@ def _slots(plan: pd.DataFrame, length: Column, rank: Column) -> Column:
     return slot(length, rank)
 
 
+def _earlier(length: Column, ranked_together: int) -> Column:
+    """For each piece, how many of its length came before it in the same task."""
+    @F.pandas_udf("long")
+    def earlier(lengths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen: Counter[int] = Counter()
+        for batch in lengths:
+            ranks = [np.zeros(0, np.int64)]
+            for at in range(0, len(batch), ranked_together):
+                some = batch.iloc[at:at + ranked_together]
+                ranks.append((some.groupby(some).cumcount() + some.map(lambda n: seen[n])).to_numpy(np.int64))
+                seen.update(some.tolist())
+            yield pd.Series(np.concatenate(ranks))
+    return earlier(length)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, ranked_together: int = RANKED_TOGETHER) -> DataFrame:
-    """Add `sequence_id` and `offset` to rows with a `length` of 1 to
-    `capacity`.  A length with very many rows is ranked in several groups."""
-    spark = pieces.sparkSession
-    pieces = stored(pieces, "pieces")
-    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    plan = plan_slots(histogram, capacity)
-    groups = spark.createDataFrame([(n, -(-count // ranked_together)) for n, count in histogram.items()],
-                                   "length long, groups long")
-    row_hash = F.xxhash64(*pieces.columns)
-    # At most one row per possible length.
-    grouped = pieces.join(F.broadcast(groups), "length").withColumn("group", F.pmod(row_hash, "groups"))
-    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = grouped.groupBy("length", "group").count().select(
-        "length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    within = F.row_number().over(Window.partitionBy("length", "group").orderBy(row_hash)) - 1
-    ranked = grouped.withColumn("within", within).join(firsts, ["length", "group"])
-    slot = _slots(plan, F.col("length"), F.col("first") + F.col("within"))
-    return ranked.withColumn("slot", slot).select(*pieces.columns, "slot.sequence_id", "slot.offset")
+    """Add `sequence_id` and `offset` to rows with a `length` of 1 to `capacity`."""
+    size = F.col("length").cast("long")
+    numbered = stored(pieces.select(F.struct(*pieces.columns).alias("row"), size.alias("size"), F.spark_partition_id().alias("task"),
+                                    _earlier(size, ranked_together).alias("earlier")), "pieces")
+    before = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored(numbered.groupBy("size", "task").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "first", F.coalesce(F.sum("n").over(before), F.lit(0))), "counts")
+    histogram = {row["size"]: row["n"] for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    # One short row for each task and length that it has.
+    ranked = numbered.join(F.broadcast(counts.select("size", "task", "first")), ["size", "task"])
+    slot = _slots(plan_slots(histogram, capacity), F.col("size"), F.col("first") + F.col("earlier"))
+    return ranked.withColumn("slot", slot).select("row.*", "slot.sequence_id", "slot.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:

@@ -89,6 +89,19 @@ def test_packing_fills_sequences_without_gaps(spark):
         assert (one["length"].cumsum() - one["length"] == one["offset"]).all() and one["length"].sum() <= 64
 
 
+def test_packing_does_not_move_the_pieces(spark):
+    """Token ids are the bulk of the data, so pieces get their places where they are."""
+    pieces = spark.range(0, 300, 1, 3).selectExpr("id", "id % 7 + 1 as length", "cast(cast(id as string) as binary) as ids")
+    packed = packing.pack(pieces, 16)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    rows = packed.toPandas()
+    assert sorted(rows["id"]) == list(range(300))
+    assert rows["sequence_id"].nunique() == -(-rows["length"].sum() // 16)
+    for _, one in rows.sort_values("offset").groupby("sequence_id"):
+        assert (one["length"].cumsum() - one["length"] == one["offset"]).all() and one["length"].sum() <= 16
+
+
 def test_language_slopes_and_accuracy(spark):
     rng = np.random.default_rng(0)
     words = {"aa": ["the", "and", "with", "that"], "bb": ["der", "und", "mit", "dass"], "cc": ["les", "et", "avec", "que"]}
