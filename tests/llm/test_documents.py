@@ -264,6 +264,22 @@ def test_documents_with_a_phrase_of_a_passage_hide_no_link(spark):
     assert [(r.doc_id, r.other_id, r.last_word - r.first_word + 1) for r in rows] == [(57, 56, 60)]
 
 
+@pytest.mark.parametrize("frequent", [1, 8])
+def test_an_earlier_document_hides_no_link_between_later_ones(spark, monkeypatch, frequent):
+    """The first document has most phrases of a passage, but apart; later ones have it whole or with one other word."""
+    monkeypatch.setattr(passages, "FREQUENT", frequent)
+    words = [f"s{i}" for i in range(70)]
+    apart = [word for at in range(0, 70, 12) for word in [*words[at:at + 16], f"x{at}"]]
+    changed = [*words[:35], "new", *words[36:]]
+    texts = [" ".join([*(f"{x}{i}" for i in range(60)), *part]) for x, part in zip("abcd", [apart, words, changed, words],
+                                                                                 strict=True)]
+    rows = passages.repeated_passages(table(spark, [*texts, texts[1]])).collect()
+    found = {(r.doc_id, r.other_id) for r in rows}
+    # The whole passage of the last but one is a copy of the second's, and so is the last text.
+    assert {(2, 1), (3, 1), (4, 1)} <= found and 0 not in {other for _, other in found}
+    assert (3, 2) in found or frequent == 1
+
+
 def test_most_edited_passages_are_found(spark):
     """Against all pairs: each text repeats the passage of one earlier text, with changed, added or lost words."""
     rng = np.random.default_rng(12)
