@@ -33,18 +33,17 @@ _DOCS_PER_FRAME = 500
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Encode documents and cut only those longer than a sequence: `doc_id`,
     `piece`, `start` (ids before it), `length`, `ids` (32-bit, little-endian)."""
-    def pieces(doc_id, text: str | None) -> Iterator[tuple]:
-        encoder = word_encoder(tokenizer)
-        ids = np.append(encoder.encode(text), encoder.dtype.type(end_id)).astype("<u4")
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            part = ids[start:start + capacity]
-            yield doc_id, piece, start, len(part), part.tobytes()
+    def pieces(docs: pd.DataFrame) -> Iterator[tuple]:
+        for doc_id, ids in zip(docs["doc_id"], word_encoder(tokenizer).encode_all(docs["text"]), strict=True):
+            ids = np.append(ids.astype("<u4"), np.uint32(end_id))
+            for piece, start in enumerate(range(0, len(ids), capacity)):
+                part = ids[start:start + capacity]
+                yield doc_id, piece, start, len(part), part.tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), _DOCS_PER_FRAME):
-                some = batch.iloc[at:at + _DOCS_PER_FRAME]
-                yield pd.DataFrame([p for row in zip(some["doc_id"], some["text"], strict=True) for p in pieces(*row)],
+                yield pd.DataFrame(list(pieces(batch.iloc[at:at + _DOCS_PER_FRAME])),
                                    columns=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(

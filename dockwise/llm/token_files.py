@@ -131,8 +131,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         for batch in batches:
             writer = writer or TokenFileWriter(file, encoder.dtype)
             counts = []
-            for text in batch["text"]:
-                ids = np.append(encoder.encode(text), encoder.dtype.type(end_id))
+            for ids in encoder.encode_all(batch["text"]):
+                ids = np.append(ids, encoder.dtype.type(end_id))
                 writer.append(ids)
                 counts.append(len(ids))
             ends = at + np.cumsum(counts, dtype=np.int64)

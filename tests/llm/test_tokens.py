@@ -25,6 +25,23 @@ def test_words_encode_like_whole_texts(name):
         assert encoder.encode(text).tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_of_several_texts_are_encoded_together_and_once_for_all_marks(name):
+    from tokenizers import Tokenizer
+
+    whole, encoder = Tokenizer.from_file(tokenizer_file(name)), WordEncoder(tokenizer_file(name))
+    rng = np.random.default_rng(3)
+    letters = list("aSßéÉİıŉǅſΩжЖ\u0301'.,#_9 \n")
+    texts = ["".join(rng.choice(letters, 40)) for _ in range(1500)]
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    encoder, calls = WordEncoder(tokenizer_file(name)), []
+    encode = encoder._encode_pieces
+    encoder._encode_pieces = lambda pieces: calls.append(len(pieces)) or encode(pieces)
+    assert len(list(encoder.encode_all(f"x7 word{mark} other{mark}" for mark in ["", *"!,.;:?"]))) == 7
+    assert sum(calls) <= 1 + 6  # `x7` and the marks
+
+
 def test_token_files_round_trip(spark, scratch):
     docs = spark.createDataFrame([(7 - i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     index = token_files.write_token_files(docs, scratch, tokenizer_file("byte_bpe_50k.json"), 0)
