@@ -7,12 +7,11 @@ listing or forecast.  Null keys never match, and several matches give
 several rows, exactly as a left join does.
 
 Plan shape: the readings and the listings are shuffled once on
-(snapshot_id, station_id).  The forecast side has one row per forecast
-hour and file, a small fraction of the readings; no broadcast is forced on
-it, because over a long history it grows with the number of runs.
-Adaptive execution turns that join into a broadcast when the measured
-forecast side is small and keeps a shuffle join, with skew splitting,
-when it is not.
+(snapshot_id, station_id).  A forecast covers many hours, but a run only has
+readings of one.  So the forecasts of the runs' own hours are looked up first:
+about one row per run, which is sent to every executor, and the enriched
+readings are not shuffled again.  Only for more than `MAX_BROADCAST_IDS` of
+them Spark decides how to join.
 """
 
 from __future__ import annotations
@@ -20,8 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.operators.flatten import flatten_info, flatten_status, flatten_weather
+from dockwise.functions.labels import hour_bucket
+from dockwise.operators.availability import MAX_BROADCAST_IDS
+from dockwise.operators.flatten import flatten_info, flatten_status, flatten_weather, tag_snapshots
 from dockwise.schemas import ENRICHED_COLUMNS
+from dockwise.session import written
 
 LOCAL_ZONE = "Europe/Paris"
 
@@ -76,6 +78,16 @@ def join_hourly_weather(readings: DataFrame, forecasts: DataFrame, weather_tz: s
     return left.join(right, keys + ["_hour_key"], "left").drop("_hour_key")
 
 
+def forecasts_of_runs(status_docs: DataFrame, forecasts: DataFrame, weather_tz: str = "UTC") -> DataFrame:
+    """The forecast rows whose snapshot and hour some status file has."""
+    hours = tag_snapshots(status_docs).select(
+        "snapshot_id", reading_hour_key(hour_bucket(F.col("metadata.collected_at")), weather_tz).alias("_hour_key"))
+    labelled = forecasts.withColumn("_hour_key", forecast_hour_key(F.col("weather_time"), weather_tz))
+    needed = written(labelled.join(hours, ["snapshot_id", "_hour_key"], "left_semi").select(
+        "snapshot_id", *_FORECAST_COLUMNS), "forecasts")
+    return F.broadcast(needed) if needed.count() <= MAX_BROADCAST_IDS else needed
+
+
 def enrich_readings(readings: DataFrame, listings: DataFrame, forecasts: DataFrame,
                     weather_tz: str = "UTC", by_snapshot: bool = True) -> DataFrame:
     """Join already flattened readings, listings and forecast rows."""
@@ -97,4 +109,5 @@ def enrich_snapshots(status_docs: DataFrame, info_docs: DataFrame, weather_docs:
     time, which is what the labels mean.
     """
     readings = flatten_status(status_docs, fields=READING_FIELDS)
-    return enrich_readings(readings, flatten_info(info_docs), flatten_weather(weather_docs), weather_tz)
+    forecasts = forecasts_of_runs(status_docs, flatten_weather(weather_docs), weather_tz)
+    return enrich_readings(readings, flatten_info(info_docs), forecasts, weather_tz)
